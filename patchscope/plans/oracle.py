@@ -1,0 +1,7 @@
+"""Reference SQL collected from the job modules, keyed by query name."""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    return {}

@@ -1,0 +1,43 @@
+"""Versioned tables: a folder of numbered, complete table versions.
+
+A table that a job both reads and replaces (such as the instance current
+state) is kept as ``<table>/v00000001``, ``<table>/v00000002``, ... The
+newest version with Spark's ``_SUCCESS`` marker is the current table, so a
+job that dies half-way leaves the previous version in place.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _versions(spark: SparkSession, table: str) -> list[tuple[int, str, bool]]:
+    fs, root = _fs(spark, table)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v") and name[1:].isdigit():
+            done = fs.exists(status.getPath().suffix("/_SUCCESS"))
+            found.append((int(name[1:]), f"{table.rstrip('/')}/{name}", done))
+    return sorted(found)
+
+
+def latest_version(spark: SparkSession, table: str) -> str | None:
+    """Path of the newest complete version of ``table``, or None."""
+    complete = [path for _, path, done in _versions(spark, table) if done]
+    return complete[-1] if complete else None
+
+
+def next_version(spark: SparkSession, table: str) -> str:
+    """Path for the version after the newest one, complete or not."""
+    versions = _versions(spark, table)
+    number = versions[-1][0] + 1 if versions else 1
+    return f"{table.rstrip('/')}/v{number:08d}"
