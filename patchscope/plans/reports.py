@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from patchscope.operators import inventory as inv
 from patchscope.operators import snapshots as snap
-from patchscope.session import output_dir
+from patchscope.session import new_run_dir, output_dir
+from patchscope.sources.versions import latest_version, next_version
 from patchscope.sources.sinks import write_table
 from patchscope.sources.tables import read_inventory, read_table, INVENTORY
 
@@ -111,15 +112,14 @@ def folder_file_manifest(spark: SparkSession, root: str) -> DataFrame:
     return snap.folder_file_manifest(_inventory(spark, root))
 
 
-def instance_current_state(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge the inventory into a stored current-state table per instance.
+def instance_current_state(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Upsert the inventory into the current-state table at ``table``.
 
-    An existing table at ``out`` is merged with the new rows, so landing a
-    workbook again leaves the table unchanged. The merged table is written
-    to a new version folder, then returned.
+    Without ``table`` a new table is started for this run. Upserting the
+    same rows again leaves the table unchanged.
     """
-    out = out or output_dir(spark, "instance_current_state")
-    return upsert_current_state(spark, _inventory(spark, root), out)
+    table = table or new_run_dir(spark, "instance_current_state")
+    return upsert_current_state(spark, _inventory(spark, root), table)
 
 
 def upsert_current_state(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
@@ -129,8 +129,6 @@ def upsert_current_state(spark: SparkSession, rows: DataFrame, table: str) -> Da
     current table. A merge reads the current version and writes the next
     one, so a failed merge never damages the stored state.
     """
-    from patchscope.sources.versions import latest_version, next_version
-
     candidates = snap.state_candidates(rows)
     current = latest_version(spark, table)
     merged = snap.merge_current_state(candidates) if current is None else snap.merge_current_state(
