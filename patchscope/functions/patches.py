@@ -16,9 +16,16 @@ quotes, braces and escapes. Decoding runs inside the JVM in three steps:
 2. Parse ``{"v": <cell>, "end": 1}`` as ``struct<v: array<variant>, end: int>``
    with single quotes allowed. The sentinel field fails the parse when the
    cell has text after its list (``[...] * 2``) or is no list at all.
-3. Read each top-level entry's ``State`` with ``try_variant_get``; entries
-   that are no dict give null, nested dicts are never looked into, and a
-   repeated key keeps its last value (``spark.sql.variant.allowDuplicateKeys``).
+3. Read each top-level entry's ``State``; entries that are no dict give
+   null, nested dicts are never looked into, and a repeated key keeps its
+   last value.
+
+Counting first parses the envelope as ``array<struct<State: string>>``,
+which skips every other field without building values. Only a list that
+also holds non-dict entries (strings, numbers, nested lists) fails that
+typed parse and falls back to the ``array<variant>`` parse, whose entries
+are read with ``try_variant_get`` (``spark.sql.variant.allowDuplicateKeys``
+keeps the last of repeated keys).
 
 A cell that does not decode counts as an empty list, and :func:`patch_ok`
 flags it.
@@ -54,6 +61,7 @@ _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 _ENVELOPE = "struct<v: array<variant>, end: int>"
+_TYPED_ENVELOPE = "struct<v: array<struct<State: string>>, end: int>"
 
 
 def _as_json(stripped: Column) -> Column:
@@ -61,13 +69,44 @@ def _as_json(stripped: Column) -> Column:
     return F.regexp_replace(without_tokens, HEX_ESCAPE_PATTERN, "$1\\\\u00$2")
 
 
+def _envelope(stripped: Column) -> Column:
+    return F.concat(F.lit('{"v": '), _as_json(stripped), F.lit(', "end": 1}'))
+
+
+def _is_list(stripped: Column) -> Column:
+    return stripped.startswith("[") & stripped.endswith("]")
+
+
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` evaluated once, however often it is used.
+
+    Catalyst would otherwise evaluate a parse that appears in both a
+    condition and a branch once per appearance.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def decode_entries(c: Column | str) -> Column:
     """``array<variant>`` of the cell's top-level entries, or null."""
     s = strip(col_of(c))
-    envelope = F.concat(F.lit('{"v": '), _as_json(s), F.lit(', "end": 1}'))
-    parsed = F.from_json(envelope, _ENVELOPE, _JSON_OPTIONS)
-    decodes = s.startswith("[") & s.endswith("]") & (parsed["end"] == 1)
-    return F.when(decodes, parsed["v"])
+    parsed = F.from_json(_envelope(s), _ENVELOPE, _JSON_OPTIONS)
+    return _let(parsed, lambda p: F.when(_is_list(s) & (p["end"] == 1), p["v"]))
+
+
+def decoded_states(c: Column | str) -> Column:
+    """Normalised ``State`` of each top-level entry, or null if undecodable.
+
+    Entries that are no dict, or whose dict has no ``State``, give null.
+    """
+    s = strip(col_of(c))
+    typed = F.from_json(_envelope(s), _TYPED_ENVELOPE, _JSON_OPTIONS)
+
+    def states(t: Column) -> Column:
+        typed_ok = _is_list(s) & (t["end"] == 1) & t["v"].isNotNull()
+        fast = F.transform(t["v"], lambda e: norm(e["State"]))
+        return F.when(typed_ok, fast).otherwise(entry_states(decode_entries(s)))
+
+    return _let(typed, states)
 
 
 def entry_states(entries: Column) -> Column:
@@ -99,11 +138,11 @@ def count_state(states: Column, state: str) -> Column:
 
 def patch_count(c: Column | str, state: str) -> Column:
     """Entries of a patch-list cell whose normalised ``State`` is ``state``."""
-    return count_state(entry_states(decode_entries(c)), state)
+    return count_state(decoded_states(c), state)
 
 
 def patch_ok(c: Column | str) -> Column:
     """False when the stripped cell is non-empty and does not decode."""
     cell = col_of(c)
     s = strip(cell)
-    return cell.isNull() | (s == "") | decode_entries(cell).isNotNull()
+    return cell.isNull() | (s == "") | decoded_states(cell).isNotNull()

@@ -17,7 +17,7 @@ from patchscope.functions.patches import (
     PATCH_LIST_STATES,
     count_state,
     decode_entries,
-    entry_states,
+    decoded_states,
     text_states,
 )
 from patchscope.functions.paths import folder_of
@@ -73,7 +73,7 @@ def with_patch_counts(df: DataFrame, keep: list[str] | None = None) -> DataFrame
         *keep,
         *[F.col(c).isNull().alias(f"_{n}_null") for c, n in PATCH_COUNT_NAMES.items()],
         *[(strip(c) == "").alias(f"_{n}_empty") for c, n in PATCH_COUNT_NAMES.items()],
-        *[entry_states(decode_entries(c)).alias(f"_{n}_states") for c, n in PATCH_COUNT_NAMES.items()],
+        *[decoded_states(c).alias(f"_{n}_states") for c, n in PATCH_COUNT_NAMES.items()],
     )
     out: list[Column] = [F.col(c) for c in keep]
     for column, name in PATCH_COUNT_NAMES.items():
@@ -266,7 +266,7 @@ def reboot_needed_instances(df: DataFrame) -> DataFrame:
         "AccountId",
         "ResourceId",
         count_state(
-            entry_states(decode_entries("InstalledPendingReboot")),
+            decoded_states("InstalledPendingReboot"),
             PATCH_LIST_STATES["InstalledPendingReboot"],
         ).alias("pending"),
     )

@@ -41,6 +41,10 @@ FOREST_SETTINGS = {
     "featureSubsetStrategy": "all",
     "impurity": "variance",
 }
+#: How MLlib grows the forest; these change speed, not the fitted trees.
+#: Caching node ids avoids shipping every tree to the executors at each
+#: level, and is checkpointed to the session's checkpoint folder.
+FOREST_EXECUTION = {"cacheNodeIds": True, "maxMemoryInMB": 1024, "checkpointInterval": 10}
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
 
@@ -195,6 +199,7 @@ def with_test_flag(
 
 def forest_pipeline(feature_columns: Sequence[str], settings: dict | None = None) -> Pipeline:
     params = dict(FOREST_SETTINGS)
+    params.update(FOREST_EXECUTION)
     params.update(settings or {})
     assembler = VectorAssembler(inputCols=list(feature_columns), outputCol="_features", handleInvalid="keep")
     forest = RandomForestRegressor(featuresCol="_features", labelCol=LABEL, predictionCol="prediction", **params)

@@ -65,7 +65,7 @@ def snapshot_account_features(spark: SparkSession, root: str, out: str | None =
     """Features per (folder, account); each folder's output replaced alone."""
     out = out or output_dir(spark, "snapshot_account_features")
     features = per_folder_features(read_inventory(spark, root))
-    return write_folder_partitions(features, out, "folder")
+    return write_folder_partitions(features, out, "folder", one_file_per_folder=True)
 
 
 def account_latest_features(spark: SparkSession, root: str) -> DataFrame:

@@ -53,4 +53,4 @@ def workbook_to_features(spark: SparkSession, root: str, out: str | None = None)
     rows = in_scope(wb.ingested_rows(landed)).withColumn("folder", folder_of("source_file"))
     snapshot = write_folder_partitions(rows, f"{out}/snapshot", "folder")
     features = account_features(snapshot.where(F.col("folder").isNotNull()), keys=("folder", "AccountId"))
-    return write_folder_partitions(features, f"{out}/features", "folder")
+    return write_folder_partitions(features, f"{out}/features", "folder", one_file_per_folder=True)

@@ -24,16 +24,24 @@ def folder_key(folder_column: str = "folder"):
     return F.md5(F.col(folder_column))
 
 
-def write_folder_partitions(df: DataFrame, path: str, folder_column: str = "folder") -> DataFrame:
+def write_folder_partitions(
+    df: DataFrame, path: str, folder_column: str = "folder", one_file_per_folder: bool = False
+) -> DataFrame:
     """Write ``df`` partitioned by folder, replacing only the folders in ``df``.
 
     The partition column is the folder's MD5 rather than the path itself, so
     slashes, spaces and empty folders need no escaping. Dynamic partition
-    overwrite leaves every other folder's output untouched.
+    overwrite leaves every other folder's output untouched. With
+    ``one_file_per_folder`` each folder's rows are first gathered in one
+    task; use it only for outputs whose size per folder is small (one row
+    per account), never for inventory rows.
     """
     columns = df.columns
+    keyed = df.withColumn(FOLDER_KEY, folder_key(folder_column))
+    if one_file_per_folder:
+        keyed = keyed.repartition(FOLDER_KEY)
     (
-        df.withColumn(FOLDER_KEY, folder_key(folder_column))
+        keyed
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(FOLDER_KEY)

@@ -67,10 +67,23 @@ def require_columns(df: DataFrame, columns: list[str], what: str = "inventory")
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than task slots over all slots.
+
+    Large inventories come as many files and splits, and this is a no-op.
+    A small table stored as one or two Parquet row groups would otherwise
+    decode its patch lists in one or two tasks.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_inventory(spark: SparkSession, root: str) -> DataFrame:
     """The fleet inventory of a table folder, checked for required columns."""
     df = standardize_inventory(read_table(spark, root, INVENTORY))
-    return require_columns(df, REQUIRED_INVENTORY_COLUMNS)
+    return spread(require_columns(df, REQUIRED_INVENTORY_COLUMNS))
 
 
 def read_inventory_files(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
