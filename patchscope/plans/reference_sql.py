@@ -328,4 +328,288 @@ def queries() -> dict[str, str]:
         "redelivered_arrivals": REDELIVERED_ARRIVALS_SQL,
         "workbook_discovery": WORKBOOK_DISCOVERY_SQL,
         "label_id_near_misses": LABEL_ID_NEAR_MISSES_SQL,
+        **queries_without_patch_functions(),
+    }
+
+
+# Queries below also need two functions registered in DuckDB:
+# patch_count(cell VARCHAR, state VARCHAR) -> BIGINT, the number of
+# top-level dict entries whose stripped, lower-cased text State equals
+# state, and patch_ok(cell VARCHAR) -> BOOLEAN, false when the stripped cell
+# is non-empty and no printed list literal. They state the decoding rule
+# independently of the Spark decoder.
+
+_ROW_FEATURES = f"""
+  {_norm('EC2State')} = 'stopped' AS stopped,
+  {_norm('EC2State')} = 'running' AS running,
+  {_OFFLINE} AS offline,
+  {_norm('ssm_ping_status')} = 'online' AS online,
+  CASE WHEN {_NUMBER} > -1 THEN ln(1 + {_NUMBER}) END AS log_term,
+  {_PENDING} AS pending,
+  patch_count(InstalledPendingReboot, 'installedpendingreboot') AS pp,
+  patch_count(FailedPatch, 'failed') AS fp,
+  patch_count(MissingPatch, 'missing') AS mp,
+  {_WIN} AS win,
+  {_LIN} AS lin,
+  {_DAYS} AS days
+"""
+
+_FEATURE_AGGREGATES = """
+  count(DISTINCT ResourceId) AS n,
+  count(*) FILTER (WHERE stopped) AS stopped,
+  count(*) FILTER (WHERE running) AS running,
+  count(*) FILTER (WHERE offline) AS offline,
+  count(*) FILTER (WHERE online) AS online,
+  coalesce(sum(log_term), 0.0) AS score,
+  count(*) FILTER (WHERE pending) AS pending,
+  sum(pp) AS pp, sum(fp) AS fp, sum(mp) AS mp,
+  count(*) FILTER (WHERE win) AS win,
+  count(*) FILTER (WHERE lin) AS lin,
+  CASE WHEN count(days) > 0 THEN count(*) FILTER (WHERE days > 365) END AS old
+"""
+
+
+def _feature_projection() -> str:
+    return f"""
+  CAST(n AS BIGINT) AS Patch_Group_Instances,
+  CAST(stopped AS BIGINT) AS Stopped_Instances,
+  CAST(running AS BIGINT) AS Running_Instances,
+  {_pct('stopped', 'n')} AS Stopped_Instances_Percentage,
+  CAST(offline AS BIGINT) AS Offline_Instances,
+  CAST(online AS BIGINT) AS Online_Instances,
+  {_pct('offline', 'n')} AS Offline_Instances_Percentage,
+  score AS Total_NonCompliance_Log_Score,
+  CAST(pending AS BIGINT) AS Pending_Reboot_Instances,
+  {_pct('pending', 'n')} AS Pending_Reboot_Percentage,
+  CAST(pp AS BIGINT) AS Total_Pending_Reboot_Patch_Count,
+  CAST(fp AS BIGINT) AS Total_Failed_Patch_Patch_Count,
+  CAST(mp AS BIGINT) AS Total_Missing_Patch_Count,
+  CAST(win AS BIGINT) AS Windows_Count,
+  CAST(lin AS BIGINT) AS Linux_Count,
+  {_pct('win', 'n')} AS Windows_Percentage,
+  {_pct('lin', 'n')} AS Linux_Percentage,
+  CAST(old AS BIGINT) AS Old_Instance_Count,
+  CASE WHEN old IS NULL THEN NULL ELSE {_pct('old', 'n')} END AS Old_Instance_Percentage
+"""
+
+
+def _features_sql(keys: list[str], rows: str) -> str:
+    key_list = ", ".join(keys)
+    return f"""
+WITH r AS (SELECT {key_list}, ResourceId, {_ROW_FEATURES} FROM ({rows}) src),
+a AS (SELECT {key_list}, {_FEATURE_AGGREGATES} FROM r GROUP BY {key_list})
+SELECT {key_list}, {_feature_projection()} FROM a
+"""
+
+
+_IN_SCOPE_ROWS = f"SELECT * FROM fleet_inventory WHERE {_IN_SCOPE} AND AccountId IS NOT NULL"
+_TEXT_COLUMNS = [
+    "AccountId", "ResourceId", "PatchGroup", "EC2State", "ssm_ping_status", "TotalNonCompliantCount",
+    "InstalledPendingReboot", "FailedPatch", "MissingPatch", "PlatformDetails", "Uptime",
+]
+_NAN_ROWS = (
+    "SELECT "
+    + ", ".join(f"coalesce({c}, 'nan') AS {c}" for c in _TEXT_COLUMNS)
+    + f" FROM fleet_inventory WHERE {_IN_SCOPE}"
+)
+
+ACCOUNT_FEATURES_SQL = _features_sql(["AccountId"], _IN_SCOPE_ROWS)
+ACCOUNT_FEATURES_SCRIPT_MODE_SQL = _features_sql(["AccountId"], _NAN_ROWS)
+SNAPSHOT_ACCOUNT_FEATURES_SQL = _features_sql(
+    ["folder", "AccountId"], f"SELECT *, {_FOLDER} AS folder FROM ({_IN_SCOPE_ROWS})"
+)
+ACCOUNT_LATEST_FEATURES_SQL = _features_sql(
+    ["AccountId", "snapshot_date"],
+    f"""SELECT * FROM (SELECT *, {_SNAPSHOT_DATE} AS snapshot_date FROM ({_IN_SCOPE_ROWS})) d
+        WHERE snapshot_date = (SELECT max(x.snapshot_date) FROM
+          (SELECT AccountId, {_SNAPSHOT_DATE} AS snapshot_date FROM ({_IN_SCOPE_ROWS})) x
+          WHERE x.AccountId = d.AccountId)""",
+)
+
+FAILED_PATCH_TOTAL_SQL = f"""
+SELECT AccountId, CAST(sum(patch_count(FailedPatch, 'failed')) AS BIGINT) AS Total_Failed_Patch_Patch_Count
+FROM ({_IN_SCOPE_ROWS}) GROUP BY AccountId
+"""
+MISSING_PATCH_TOTAL_SQL = f"""
+SELECT AccountId, CAST(sum(patch_count(MissingPatch, 'missing')) AS BIGINT) AS Total_Missing_Patch_Count
+FROM ({_IN_SCOPE_ROWS}) GROUP BY AccountId
+"""
+PENDING_REBOOT_PATCH_TOTAL_SQL = f"""
+SELECT AccountId,
+       CAST(sum(patch_count(InstalledPendingReboot, 'installedpendingreboot')) AS BIGINT)
+         AS Total_Pending_Reboot_Patch_Count
+FROM ({_IN_SCOPE_ROWS}) GROUP BY AccountId
+"""
+
+PATCH_LIST_DECODE_SQL = """
+SELECT source_file, ResourceId,
+       patch_count(InstalledPendingReboot, 'installedpendingreboot') AS pending_patches,
+       patch_ok(InstalledPendingReboot) AS pending_ok,
+       patch_count(FailedPatch, 'failed') AS failed_patches, patch_ok(FailedPatch) AS failed_ok,
+       patch_count(MissingPatch, 'missing') AS missing_patches, patch_ok(MissingPatch) AS missing_ok
+FROM fleet_inventory
+"""
+
+INVENTORY_QUALITY_BY_FILE_SQL = f"""
+SELECT source_file, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE AccountId IS NULL) AS BIGINT) AS null_account,
+       CAST(count(*) FILTER (WHERE ResourceId IS NULL) AS BIGINT) AS null_resource,
+       CAST(count(*) FILTER (WHERE NOT coalesce({_IN_SCOPE}, false)) AS BIGINT) AS out_of_scope,
+       CAST(count(*) FILTER (WHERE TotalNonCompliantCount IS NOT NULL AND ({_NUMBER}) IS NULL) AS BIGINT) AS bad_count,
+       CAST(sum(CAST(NOT patch_ok(InstalledPendingReboot) AS INTEGER) + CAST(NOT patch_ok(FailedPatch) AS INTEGER)
+                + CAST(NOT patch_ok(MissingPatch) AS INTEGER)) AS BIGINT) AS bad_patch_cells,
+       CAST(count(*) FILTER (WHERE Uptime IS NOT NULL AND ({_DAYS}) IS NULL) AS BIGINT) AS bad_uptime
+FROM fleet_inventory GROUP BY source_file
+"""
+
+REBOOT_NEEDED_INSTANCES_SQL = f"""
+SELECT folder, AccountId, ResourceId, max(p) AS pending_patches FROM (
+  SELECT {_FOLDER} AS folder, AccountId, ResourceId,
+         patch_count(InstalledPendingReboot, 'installedpendingreboot') AS p
+  FROM fleet_inventory WHERE {_IN_SCOPE} AND AccountId IS NOT NULL AND ResourceId IS NOT NULL)
+WHERE p > 0 GROUP BY 1, 2, 3
+"""
+
+_DATED_IN_SCOPE = f"SELECT *, {_SNAPSHOT_DATE} AS snapshot_date FROM fleet_inventory WHERE {_IN_SCOPE}"
+
+FLEET_WEEKLY_TREND_SQL = f"""
+SELECT snapshot_date, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(DISTINCT AccountId) AS BIGINT) AS n_accounts,
+       CAST(count(DISTINCT ResourceId) AS BIGINT) AS n_instances,
+       CAST(count(*) FILTER (WHERE {_norm('EC2State')} = 'stopped') AS BIGINT) AS stopped_rows,
+       CAST(count(*) FILTER (WHERE {_OFFLINE}) AS BIGINT) AS offline_rows,
+       CAST(count(*) FILTER (WHERE {_PENDING}) AS BIGINT) AS pending_reboot_rows,
+       CAST(count(*) FILTER (WHERE ({_DAYS}) > 365) AS BIGINT) AS old_rows,
+       CAST(sum(patch_count(FailedPatch, 'failed')) AS BIGINT) AS failed_patches,
+       CAST(sum(patch_count(MissingPatch, 'missing')) AS BIGINT) AS missing_patches
+FROM ({_DATED_IN_SCOPE}) GROUP BY snapshot_date
+"""
+
+_ACCOUNT_WEEKS = f"""
+SELECT AccountId, snapshot_date, CAST(count(DISTINCT ResourceId) AS BIGINT) AS instances,
+       CAST(sum(patch_count(FailedPatch, 'failed')) AS BIGINT) AS failed_patches,
+       CAST(sum(patch_count(MissingPatch, 'missing')) AS BIGINT) AS missing_patches
+FROM ({_DATED_IN_SCOPE}) WHERE AccountId IS NOT NULL AND snapshot_date IS NOT NULL
+GROUP BY AccountId, snapshot_date
+"""
+
+ACCOUNT_WEEK_OVER_WEEK_SQL = f"""
+SELECT AccountId, snapshot_date, instances, failed_patches, missing_patches,
+       lag(snapshot_date) OVER w AS prev_date,
+       instances - lag(instances) OVER w AS delta_instances,
+       failed_patches - lag(failed_patches) OVER w AS delta_failed,
+       missing_patches - lag(missing_patches) OVER w AS delta_missing
+FROM ({_ACCOUNT_WEEKS}) WINDOW w AS (PARTITION BY AccountId ORDER BY snapshot_date)
+"""
+
+TOP_FAILED_ACCOUNTS_SQL = f"""
+SELECT snapshot_date, CAST(rank AS INTEGER) AS rank, AccountId, failed_patches FROM (
+  SELECT snapshot_date, AccountId, failed_patches,
+         row_number() OVER (PARTITION BY snapshot_date ORDER BY failed_patches DESC, AccountId) AS rank
+  FROM ({_ACCOUNT_WEEKS}))
+WHERE rank <= 10
+"""
+
+TOP_NONCOMPLIANT_ACCOUNTS_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, AccountId, score FROM (
+  SELECT AccountId, Total_NonCompliance_Log_Score AS score,
+         row_number() OVER (ORDER BY round_even(Total_NonCompliance_Log_Score, 6) DESC, AccountId) AS rank
+  FROM ({NONCOMPLIANCE_LOG_SCORE_SQL}))
+WHERE rank <= 20
+"""
+
+_PCTS = [
+    "Stopped_Instances_Percentage", "Offline_Instances_Percentage", "Pending_Reboot_Percentage",
+    "Windows_Percentage", "Linux_Percentage", "Old_Instance_Percentage",
+]
+
+OVER_100_PERCENT_ACCOUNTS_SQL = f"""
+SELECT AccountId, CAST({' + '.join(f'coalesce(CAST({c} > 100 AS INTEGER), 0)' for c in _PCTS)} AS INTEGER) AS n_over,
+       greatest({', '.join(_PCTS)}) AS max_percentage,
+       Patch_Group_Instances AS instances
+FROM ({ACCOUNT_FEATURES_SQL})
+WHERE {' OR '.join(f'{c} > 100' for c in _PCTS)}
+"""
+
+_FEATURE_NAMES = [
+    "Patch_Group_Instances", "Stopped_Instances", "Running_Instances", "Stopped_Instances_Percentage",
+    "Offline_Instances", "Online_Instances", "Offline_Instances_Percentage",
+    "Total_NonCompliance_Log_Score", "Pending_Reboot_Instances", "Pending_Reboot_Percentage",
+    "Total_Pending_Reboot_Patch_Count", "Total_Failed_Patch_Patch_Count", "Total_Missing_Patch_Count",
+    "Windows_Count", "Linux_Count", "Windows_Percentage", "Linux_Percentage",
+    "Old_Instance_Count", "Old_Instance_Percentage",
+]
+
+TRAINING_SET_ASSEMBLY_SQL = f"""
+WITH f AS ({ACCOUNT_FEATURES_SQL}),
+l AS (SELECT AccountId, any_value(AccountName) AS AccountName,
+             any_value(CompliancePercentage) AS CompliancePercentage
+      FROM compliance_labels WHERE CompliancePercentage IS NOT NULL
+      GROUP BY AccountId HAVING count(*) = 1)
+SELECT f.AccountId, l.AccountName,
+       {', '.join(f'coalesce(f.{c}, 0) AS {c}' for c in _FEATURE_NAMES)},
+       l.CompliancePercentage
+FROM f JOIN l ON f.AccountId = l.AccountId
+"""
+
+UNLABELED_ACCOUNTS_SQL = f"""
+SELECT AccountId, CAST(Patch_Group_Instances AS BIGINT) AS instances FROM ({PATCH_GROUP_INSTANCES_SQL}) f
+WHERE AccountId NOT IN (SELECT AccountId FROM compliance_labels WHERE CompliancePercentage IS NOT NULL)
+"""
+
+LABEL_QUALITY_CHECK_SQL = f"""
+WITH f AS (SELECT DISTINCT AccountId FROM fleet_inventory WHERE {_IN_SCOPE} AND AccountId IS NOT NULL)
+SELECT l.AccountId, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE CompliancePercentage IS NULL) AS BIGINT) AS n_null,
+       CAST(count(DISTINCT CompliancePercentage) AS BIGINT) AS n_values,
+       coalesce(bool_and(CompliancePercentage BETWEEN 0 AND 100) FILTER (WHERE CompliancePercentage IS NOT NULL), true) AS in_range,
+       l.AccountId IN (SELECT AccountId FROM f) AS has_features,
+       (l.AccountId IN (SELECT AccountId FROM f)) AND count(CompliancePercentage) = 1 AS usable
+FROM compliance_labels l GROUP BY l.AccountId
+"""
+
+HOLDOUT_METRICS_SQL = f"""
+WITH f AS ({SSM_OFFLINE_SHARE_SQL}),
+l AS (SELECT AccountId, any_value(CompliancePercentage) AS y FROM compliance_labels
+      WHERE CompliancePercentage IS NOT NULL GROUP BY AccountId HAVING count(*) = 1),
+t AS (SELECT l.y, greatest(0.0, 100 - coalesce(f.Offline_Instances_Percentage, 0.0)) AS p
+      FROM f JOIN l ON f.AccountId = l.AccountId)
+SELECT CAST(count(*) AS BIGINT) AS n, avg(abs(y - p)) AS mae, sqrt(avg((y - p) * (y - p))) AS rmse,
+       CASE WHEN count(*) < 2 THEN NULL
+            WHEN sum((y - (SELECT avg(y) FROM t)) * (y - (SELECT avg(y) FROM t))) = 0
+              THEN CASE WHEN sum((y - p) * (y - p)) = 0 THEN 1.0 ELSE 0.0 END
+            ELSE 1 - sum((y - p) * (y - p)) / sum((y - (SELECT avg(y) FROM t)) * (y - (SELECT avg(y) FROM t))) END AS r2
+FROM t
+"""
+
+
+def queries_with_patch_functions() -> dict[str, str]:
+    """Reference SQL that needs ``patch_count`` and ``patch_ok`` registered."""
+    return {
+        "account_features": ACCOUNT_FEATURES_SQL,
+        "account_features_script_mode": ACCOUNT_FEATURES_SCRIPT_MODE_SQL,
+        "snapshot_account_features": SNAPSHOT_ACCOUNT_FEATURES_SQL,
+        "account_latest_features": ACCOUNT_LATEST_FEATURES_SQL,
+        "failed_patch_total": FAILED_PATCH_TOTAL_SQL,
+        "missing_patch_total": MISSING_PATCH_TOTAL_SQL,
+        "pending_reboot_patch_total": PENDING_REBOOT_PATCH_TOTAL_SQL,
+        "patch_list_decode": PATCH_LIST_DECODE_SQL,
+        "inventory_quality_by_file": INVENTORY_QUALITY_BY_FILE_SQL,
+        "reboot_needed_instances": REBOOT_NEEDED_INSTANCES_SQL,
+        "fleet_weekly_trend": FLEET_WEEKLY_TREND_SQL,
+        "account_week_over_week": ACCOUNT_WEEK_OVER_WEEK_SQL,
+        "top_failed_accounts": TOP_FAILED_ACCOUNTS_SQL,
+        "over_100_percent_accounts": OVER_100_PERCENT_ACCOUNTS_SQL,
+        "training_set_assembly": TRAINING_SET_ASSEMBLY_SQL,
+        "feature_table_export": ACCOUNT_FEATURES_SQL,
+    }
+
+
+def queries_without_patch_functions() -> dict[str, str]:
+    """Additional reference SQL that runs on plain DuckDB."""
+    return {
+        "top_noncompliant_accounts": TOP_NONCOMPLIANT_ACCOUNTS_SQL,
+        "unlabeled_accounts": UNLABELED_ACCOUNTS_SQL,
+        "label_quality_check": LABEL_QUALITY_CHECK_SQL,
+        "holdout_metrics": HOLDOUT_METRICS_SQL,
     }

@@ -21,7 +21,7 @@ from patchscope.operators import training as tr
 from patchscope.operators.features import account_features, in_scope
 from patchscope.plans.features import account_feature_table
 from patchscope.session import new_run_dir, output_dir
-from patchscope.sources.sinks import FOLDER_KEY, folder_key, write_table
+from patchscope.sources.sinks import CSV_OPTIONS, FOLDER_KEY, folder_key, write_table
 from patchscope.sources.tables import read_inventory, read_labels
 
 log = logging.getLogger(__name__)
@@ -196,13 +196,13 @@ def training_table_load(spark: SparkSession, root: str, out: str | None = None)
     """
     out = out or output_dir(spark, "training_table_load")
     rows, _ = training_table(spark, root)
-    rows.write.mode("overwrite").option("header", "true").csv(out)
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
     return load_training_csv(spark, out)
 
 
 def load_training_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV training table with a header as ``(AccountId, features, label)``."""
-    table = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    table = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
     tr.require_label(table)
     columns = tr.feature_columns_of(table)
     log.info("training table %s: %d rows, %d columns", path, table.count(), len(table.columns))
@@ -255,6 +255,11 @@ def run_folder(
     return {"InputData": input_data, "n_accounts": n_accounts, "n_labeled": n_labeled, **metrics}
 
 
+def concurrent_runs(spark: SparkSession, requested: int | None = None) -> int:
+    """How many folder runs share the cluster at a time (default: one per slot)."""
+    return max(1, requested or spark.sparkContext.defaultParallelism)
+
+
 def stage_in_scope_by_folder(inventory: DataFrame, path: str) -> DataFrame:
     """Write in-scope rows once, partitioned by folder key; return the table."""
     rows = in_scope(inventory).withColumn("folder", folder_of("source_file"))
@@ -268,7 +273,7 @@ def inventory_to_model(
     spark: SparkSession,
     root: str,
     out: str | None = None,
-    parallel_runs: int = 4,
+    parallel_runs: int | None = None,
     settings: dict | None = None,
 ) -> DataFrame:
     """Run the whole job once per snapshot folder that has a ``raw`` segment.
@@ -276,7 +281,8 @@ def inventory_to_model(
     Each folder's run parameters are derived from its path; outputs go
     under ``out`` mirroring the processed and model paths. The inventory is
     scanned once to stage the in-scope rows by folder; the runs are
-    independent and ``parallel_runs`` of them share the cluster at a time.
+    independent and ``parallel_runs`` of them (default one per task slot)
+    share the cluster at a time.
     """
     out = out or output_dir(spark, "inventory_to_model")
     inventory = read_inventory(spark, root)
@@ -304,6 +310,6 @@ def inventory_to_model(
             settings,
         )
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_runs)) as pool:
+    with ThreadPoolExecutor(max_workers=concurrent_runs(spark, parallel_runs)) as pool:
         results = list(pool.map(one, runs))
     return spark.createDataFrame(results, RUN_SCHEMA)

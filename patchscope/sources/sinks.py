@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 
 FOLDER_KEY = "folder_key"
 
+#: CSV with a header; text is kept exactly (no trimming, so ids keep their
+#: padding), nulls are empty fields and empty text is a quoted "".
+CSV_OPTIONS = {
+    "header": "true",
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path``, replacing it; return the copy."""
@@ -63,14 +73,9 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     """
     (
         df.write.mode("overwrite")
-        .option("header", "true")
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
-    return (
-        df.sparkSession.read.schema(df.schema)
-        .option("header", "true")
-        .option("enforceSchema", "false")
+        .options(**CSV_OPTIONS)
         .csv(path)
     )
+    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).option(
+        "enforceSchema", "false"
+    ).csv(path)

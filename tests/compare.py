@@ -10,9 +10,27 @@ import duckdb
 TABLES = ("fleet_inventory", "compliance_labels", "arrival_events", "workbook_files")
 
 
-def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+def register_patch_functions(con) -> None:
+    """``patch_count`` and ``patch_ok`` backed by the Python reference decoder."""
+    import literal_reference as ref
+
+    con.create_function(
+        "patch_count",
+        lambda cell, state: ref.count_state(cell, state),
+        ["VARCHAR", "VARCHAR"],
+        "BIGINT",
+        null_handling="special",
+    )
+    con.create_function(
+        "patch_ok", lambda cell: ref.is_ok(cell), ["VARCHAR"], "BOOLEAN", null_handling="special"
+    )
+
+
+def duckdb_rows(tables_dir: str, sql: str, patch_functions: bool = False) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    if patch_functions:
+        register_patch_functions(con)
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     cur = con.execute(sql)
