@@ -68,16 +68,17 @@ def snapshot_account_features(df: DataFrame) -> DataFrame:
 
 
 def account_latest_features(df: DataFrame) -> DataFrame:
-    """The 19 features of each account over its latest snapshot date only."""
-    rows = with_snapshot_date(in_scope(df)).where(F.col("AccountId").isNotNull())
-    latest = (
-        rows.where(F.col("snapshot_date").isNotNull())
-        .groupBy("AccountId")
-        .agg(F.max("snapshot_date").alias("snapshot_date"))
-    )
-    on_latest = rows.join(latest, ["AccountId", "snapshot_date"], "left_semi")
-    features = account_features(on_latest, keys=("AccountId", "snapshot_date"))
-    return features.select("AccountId", "snapshot_date", *FEATURE_COLUMNS)
+    """The 19 features of each account over its latest snapshot date only.
+
+    Features are aggregated per (account, date) first, so the raw rows are
+    never joined; each account's latest date is then picked from at most
+    one row per snapshot date.
+    """
+    rows = with_snapshot_date(in_scope(df)).where(F.col("snapshot_date").isNotNull())
+    per_date = account_features(rows, keys=("AccountId", "snapshot_date"))
+    values = F.struct(*[F.col(c) for c in ["snapshot_date", *FEATURE_COLUMNS]])
+    latest = per_date.groupBy("AccountId").agg(F.max_by(values, "snapshot_date").alias("v"))
+    return latest.select("AccountId", *[F.col(f"v.{c}").alias(c) for c in ["snapshot_date", *FEATURE_COLUMNS]])
 
 
 def fleet_weekly_trend(df: DataFrame) -> DataFrame:
