@@ -233,7 +233,7 @@ def merge_current_state(*states: DataFrame) -> DataFrame:
     """Merge current-state tables: per instance keep the newest row.
 
     Newest means latest ``snapshot_date``, then latest ``loaded_at``, then
-    greatest ``source_file``. The merge is associative and commutative, so
+    greatest ``source_file``; rows still tied are ordered by their values. The merge is associative and commutative, so
     landing workbooks one at a time in any order gives the same table as
     landing them together, and re-landing a workbook changes nothing.
     """
@@ -241,7 +241,10 @@ def merge_current_state(*states: DataFrame) -> DataFrame:
     for s in states[1:]:
         union = union.unionByName(s)
     value = F.struct(*[F.col(c) for c in CURRENT_STATE_COLUMNS[1:]])
-    order = F.struct("snapshot_date", "loaded_at", "source_file")
+    # Rows that tie on date, landing time and file are ordered by their
+    # values (null lowest), so the pick never depends on arrival order.
+    tie_break = [c for c in CURRENT_STATE_COLUMNS[1:] if c not in ("snapshot_date", "loaded_at", "source_file")]
+    order = F.struct("snapshot_date", "loaded_at", "source_file", *tie_break)
     merged = union.groupBy("ResourceId").agg(F.max_by(value, order).alias("v"))
     return merged.select("ResourceId", *[F.col(f"v.{c}").alias(c) for c in CURRENT_STATE_COLUMNS[1:]])
 

@@ -583,6 +583,55 @@ FROM t
 """
 
 
+INSTANCE_CURRENT_STATE_SQL = f"""
+SELECT ResourceId, AccountId, snapshot_date, source_file, loaded_at, EC2State, ssm_ping_status,
+       PlatformDetails, Uptime, PatchGroup
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY ResourceId
+           ORDER BY snapshot_date DESC NULLS LAST, loaded_at DESC, source_file DESC,
+                    AccountId DESC NULLS LAST, EC2State DESC NULLS LAST, ssm_ping_status DESC NULLS LAST,
+                    PlatformDetails DESC NULLS LAST, Uptime DESC NULLS LAST, PatchGroup DESC NULLS LAST) AS pick
+  FROM (SELECT *, {_SNAPSHOT_DATE} AS snapshot_date FROM fleet_inventory WHERE ResourceId IS NOT NULL))
+WHERE pick = 1
+"""
+
+FOLDER_FILE_MANIFEST_SQL = f"""
+WITH r AS (
+  SELECT source_file, ResourceId, loaded_at,
+         md5(CAST(row(AccountId, ResourceId, PatchGroup, EC2State, ssm_ping_status,
+             TotalNonCompliantCount, InstalledPendingReboot, FailedPatch, MissingPatch,
+             PlatformDetails, Uptime, InstanceType, Region, InstanceName, ImageId,
+             PrivateIpAddress, LaunchTime, LastPingDateTime, Tags) AS VARCHAR)) AS fp
+  FROM fleet_inventory
+), files AS (
+  SELECT source_file, {_FOLDER} AS folder, CAST(count(*) AS BIGINT) AS n_rows,
+         CAST(count(DISTINCT ResourceId) AS BIGINT) AS n_instances, min(loaded_at) AS loaded_at,
+         md5(string_agg(fp, ',' ORDER BY fp)) AS content
+  FROM r GROUP BY source_file
+)
+SELECT f.source_file, f.folder, f.n_rows, f.n_instances, f.loaded_at,
+       (SELECT min(o.source_file) FROM files o
+        WHERE o.folder = f.folder AND o.content = f.content AND o.source_file <> f.source_file) AS same_as
+FROM files f
+"""
+
+# Needs patch_states(cell VARCHAR) -> VARCHAR[]: the stripped, lower-cased
+# text State of each top-level dict entry that has one.
+PATCH_STATE_CENSUS_SQL = """
+WITH e AS (
+  SELECT 'InstalledPendingReboot' AS list_column, AccountId, unnest(patch_states(InstalledPendingReboot)) AS state
+  FROM fleet_inventory
+  UNION ALL
+  SELECT 'FailedPatch', AccountId, unnest(patch_states(FailedPatch)) FROM fleet_inventory
+  UNION ALL
+  SELECT 'MissingPatch', AccountId, unnest(patch_states(MissingPatch)) FROM fleet_inventory
+)
+SELECT list_column, state, CAST(count(*) AS BIGINT) AS n_entries,
+       CAST(count(DISTINCT AccountId) AS BIGINT) AS n_accounts
+FROM e GROUP BY list_column, state
+"""
+
+
 def queries_with_patch_functions() -> dict[str, str]:
     """Reference SQL that needs ``patch_count`` and ``patch_ok`` registered."""
     return {
@@ -602,6 +651,7 @@ def queries_with_patch_functions() -> dict[str, str]:
         "over_100_percent_accounts": OVER_100_PERCENT_ACCOUNTS_SQL,
         "training_set_assembly": TRAINING_SET_ASSEMBLY_SQL,
         "feature_table_export": ACCOUNT_FEATURES_SQL,
+        "patch_state_census": PATCH_STATE_CENSUS_SQL,
     }
 
 
@@ -612,4 +662,6 @@ def queries_without_patch_functions() -> dict[str, str]:
         "unlabeled_accounts": UNLABELED_ACCOUNTS_SQL,
         "label_quality_check": LABEL_QUALITY_CHECK_SQL,
         "holdout_metrics": HOLDOUT_METRICS_SQL,
+        "instance_current_state": INSTANCE_CURRENT_STATE_SQL,
+        "folder_file_manifest": FOLDER_FILE_MANIFEST_SQL,
     }

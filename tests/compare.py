@@ -24,6 +24,9 @@ def register_patch_functions(con) -> None:
     con.create_function(
         "patch_ok", lambda cell: ref.is_ok(cell), ["VARCHAR"], "BOOLEAN", null_handling="special"
     )
+    con.create_function(
+        "patch_states", lambda cell: ref.text_states(cell), ["VARCHAR"], "VARCHAR[]", null_handling="special"
+    )
 
 
 def duckdb_rows(tables_dir: str, sql: str, patch_functions: bool = False) -> tuple[list[str], list[tuple]]:

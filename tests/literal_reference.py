@@ -66,3 +66,13 @@ def count_state(cell: str | None, state: str) -> int:
 
 def is_ok(cell: str | None) -> bool:
     return cell is None or cell.strip() == "" or decode(cell) is not None
+
+
+def text_states(cell: str | None) -> list[str]:
+    """Stripped, lower-cased text State of each top-level dict entry."""
+    out = []
+    for entry in decode(cell) or []:
+        state = state_of(entry)
+        if state is not None:
+            out.append(state.strip().lower())
+    return out
