@@ -42,7 +42,7 @@ def account_features(spark: SparkSession, root: str, out: str | None = None) ->
     Fails before any work when the inventory lacks a required column.
     Returns the feature table as written.
     """
-    out = out or output_dir(spark, "account_features")
+    out = out or output_dir(spark, "account_features", root)
     rows = in_scope(read_inventory(spark, root))
     write_table(rows, f"{out}/snapshot")
     snapshot = spark.read.parquet(f"{out}/snapshot")
@@ -56,14 +56,14 @@ def account_features_script_mode(spark: SparkSession, root: str) -> DataFrame:
 
 def in_scope_snapshot(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the in-scope rows unchanged as the filtered snapshot."""
-    out = out or output_dir(spark, "in_scope_snapshot")
+    out = out or output_dir(spark, "in_scope_snapshot", root)
     inventory = read_inventory(spark, root)
     return write_table(in_scope(inventory), out).select(*inventory.columns)
 
 
 def snapshot_account_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Features per (folder, account); each folder's output replaced alone."""
-    out = out or output_dir(spark, "snapshot_account_features")
+    out = out or output_dir(spark, "snapshot_account_features", root)
     features = per_folder_features(read_inventory(spark, root))
     return write_folder_partitions(features, out, "folder", one_file_per_folder=True)
 
@@ -191,7 +191,7 @@ def feature_table_export(spark: SparkSession, root: str, out: str | None = None)
     Returns the CSV read back with its header and the table's types, which
     keeps account ids as text with their leading zeros.
     """
-    out = out or output_dir(spark, "feature_table_export")
+    out = out or output_dir(spark, "feature_table_export", root)
     features = account_feature_table(spark, root)
     written = write_table(features, f"{out}/parquet")
     return write_csv(written, f"{out}/csv")

@@ -48,7 +48,7 @@ def noncompliant_count_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_quality_by_file(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Per workbook, the cells the feature job discards; written as a report."""
-    out = out or output_dir(spark, "inventory_quality_by_file")
+    out = out or output_dir(spark, "inventory_quality_by_file", root)
     return write_table(inv.inventory_quality_by_file(read_inventory(spark, root)), out)
 
 

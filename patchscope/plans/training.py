@@ -45,7 +45,7 @@ def training_table(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame
 
 def training_set_assembly(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Join features with labels; write the training table and rejected keys."""
-    out = out or output_dir(spark, "training_set_assembly")
+    out = out or output_dir(spark, "training_set_assembly", root)
     rows, rejected = training_table(spark, root)
     write_table(rejected, f"{out}/rejected_labels")
     return write_table(rows, f"{out}/training")
@@ -57,7 +57,7 @@ def label_quality_check(spark: SparkSession, root: str, out: str | None = None)
     Label rows of accounts that cannot be used are written to a quarantine
     table.
     """
-    out = out or output_dir(spark, "label_quality_check")
+    out = out or output_dir(spark, "label_quality_check", root)
     labels = read_labels(spark, root)
     report = write_table(tr.label_quality(labels, account_feature_table(spark, root)), f"{out}/report")
     unusable = report.where(~F.col("usable")).select("AccountId")
@@ -194,7 +194,7 @@ def training_table_load(spark: SparkSession, root: str, out: str | None = None)
     The CSV is read with its header as text; the label column must be
     present, every other column but the identifiers is a feature.
     """
-    out = out or output_dir(spark, "training_table_load")
+    out = out or output_dir(spark, "training_table_load", root)
     rows, _ = training_table(spark, root)
     rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
     return load_training_csv(spark, out)
@@ -284,7 +284,7 @@ def inventory_to_model(
     independent and ``parallel_runs`` of them (default one per task slot)
     share the cluster at a time.
     """
-    out = out or output_dir(spark, "inventory_to_model")
+    out = out or output_dir(spark, "inventory_to_model", root)
     inventory = read_inventory(spark, root)
     labels = read_labels(spark, root)
     folders = inventory.select(folder_of("source_file").alias("folder")).distinct()

@@ -28,7 +28,7 @@ def workbook_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
     Unreadable workbooks are quarantined with their path and reason; a
     folder whose workbooks all lack a required header fails the job.
     """
-    out = out or output_dir(spark, "workbook_ingest")
+    out = out or output_dir(spark, "workbook_ingest", root)
     landed = _landed(spark, root, out)
     write_table(wb.rejected_files(landed), f"{out}/quarantine")
     wb.require_headers(landed)
@@ -37,7 +37,7 @@ def workbook_ingest(spark: SparkSession, root: str, out: str | None = None) -> D
 
 def workbook_rejects(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Uploaded objects that yield no inventory rows, and why."""
-    out = out or output_dir(spark, "workbook_rejects")
+    out = out or output_dir(spark, "workbook_rejects", root)
     return wb.rejected_files(_landed(spark, root, out))
 
 
@@ -47,7 +47,7 @@ def workbook_to_features(spark: SparkSession, root: str, out: str | None = None)
     Writes each folder's in-scope snapshot and feature table (replacing only
     the folders seen) and quarantines unreadable workbooks.
     """
-    out = out or output_dir(spark, "workbook_to_features")
+    out = out or output_dir(spark, "workbook_to_features", root)
     landed = _landed(spark, root, out)
     write_table(wb.rejected_files(landed), f"{out}/quarantine")
     rows = in_scope(wb.ingested_rows(landed)).withColumn("folder", folder_of("source_file"))

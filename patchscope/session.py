@@ -10,6 +10,7 @@ local disk is the whole cluster.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -60,6 +61,14 @@ def new_run_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), *parts, uuid.uuid4().hex])
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """The stable output folder of job ``name``; each run replaces it."""
-    return f"{work_root(spark)}/outputs/{name}"
+def output_dir(spark: SparkSession, name: str, tables: str | None = None) -> str:
+    """The stable output folder of job ``name`` for the table folder ``tables``.
+
+    Each run replaces its previous output; outputs of different table
+    folders never share a folder.
+    """
+    base = f"{work_root(spark)}/outputs/{name}"
+    if tables is None:
+        return base
+    tag = hashlib.md5(tables.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{base}/{tag}"
