@@ -8,6 +8,7 @@ twice; these transforms keep each row under the snapshot its path names.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,6 +82,65 @@ def account_latest_features(df: DataFrame) -> DataFrame:
     return latest.select("AccountId", *[F.col(f"v.{c}").alias(c) for c in ["snapshot_date", *FEATURE_COLUMNS]])
 
 
+#: Features whose rise means an account's patch compliance got worse.
+WORSENING_FEATURES = [
+    "Stopped_Instances_Percentage",
+    "Offline_Instances_Percentage",
+    "Total_NonCompliance_Log_Score",
+    "Pending_Reboot_Percentage",
+    "Total_Pending_Reboot_Patch_Count",
+    "Total_Failed_Patch_Patch_Count",
+    "Total_Missing_Patch_Count",
+    "Old_Instance_Percentage",
+]
+
+
+def _feature_change(name: str, latest: Column, previous: Column) -> Column:
+    change = latest - previous
+    if name.endswith("_Percentage"):
+        return F.round(change, 2)
+    if name == "Total_NonCompliance_Log_Score":
+        return F.round(change, 6)
+    return change
+
+
+def account_feature_drift(df: DataFrame) -> DataFrame:
+    """Per account, each feature's change between its two latest snapshot dates.
+
+    Columns: ``AccountId``, ``latest_date``, ``previous_date`` and one
+    ``change_<feature>`` (latest minus previous) per feature, then
+    ``worsening``: true when any of :data:`WORSENING_FEATURES` rose. An
+    account seen on one snapshot date only keeps its row, with null previous
+    date, changes and flag. Percentage changes are rounded to two places and
+    the score change to six, so equal values give exactly zero.
+
+    Features are aggregated per (account, date) first; the window then holds
+    one row per snapshot date of an account, and the ``rank <= 2`` filter is
+    applied inside each task before the shuffle.
+    """
+    rows = with_snapshot_date(in_scope(df)).where(F.col("snapshot_date").isNotNull())
+    per_date = account_features(rows, keys=("AccountId", "snapshot_date"))
+    newest_first = Window.partitionBy("AccountId").orderBy(F.col("snapshot_date").desc())
+    ranked = per_date.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") <= 2)
+    values = F.struct(*[F.col(c) for c in ["snapshot_date", *FEATURE_COLUMNS]])
+    pair = ranked.groupBy("AccountId").agg(
+        F.any_value(F.when(F.col("_rank") == 1, values), True).alias("latest"),
+        F.any_value(F.when(F.col("_rank") == 2, values), True).alias("previous"),
+    )
+    changes = {
+        c: _feature_change(c, F.col(f"latest.{c}"), F.col(f"previous.{c}")) for c in FEATURE_COLUMNS
+    }
+    rose = [F.coalesce(changes[c] > 0, F.lit(False)) for c in WORSENING_FEATURES]
+    worsening = F.when(F.col("previous").isNotNull(), reduce(lambda a, b: a | b, rose))
+    return pair.select(
+        "AccountId",
+        F.col("latest.snapshot_date").alias("latest_date"),
+        F.col("previous.snapshot_date").alias("previous_date"),
+        *[changes[c].alias(f"change_{c}") for c in FEATURE_COLUMNS],
+        worsening.alias("worsening"),
+    )
+
+
 def fleet_weekly_trend(df: DataFrame) -> DataFrame:
     """Fleet-wide counts per snapshot date over the in-scope rows."""
     rows = with_patch_counts(

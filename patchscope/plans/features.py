@@ -19,6 +19,7 @@ from patchscope.operators.features import (
     in_scope,
 )
 from patchscope.operators.snapshots import (
+    account_feature_drift as feature_drift,
     account_latest_features as latest_features,
     snapshot_account_features as per_folder_features,
     top_k,
@@ -73,6 +74,11 @@ def account_latest_features(spark: SparkSession, root: str) -> DataFrame:
     return latest_features(read_inventory(spark, root))
 
 
+def account_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's feature changes between its two latest snapshot dates."""
+    return feature_drift(read_inventory(spark, root))
+
+
 def _feature_subset(spark: SparkSession, root: str, groups: list[str], columns: list[str]) -> DataFrame:
     rows = in_scope(read_inventory(spark, root))
     return compute_features(rows, groups=groups).select("AccountId", *columns)

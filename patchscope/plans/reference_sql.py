@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from patchscope.functions.cells import DECIMAL_NUMBER
 from patchscope.functions.text import WHITESPACE
+from patchscope.operators.features import FEATURE_COLUMNS
+from patchscope.operators.snapshots import WORSENING_FEATURES
 
 _WS_SQL = " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE)
 _WS_CLASS = "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE)
@@ -426,6 +428,33 @@ ACCOUNT_LATEST_FEATURES_SQL = _features_sql(
           WHERE x.AccountId = d.AccountId)""",
 )
 
+_DATED_FEATURES = _features_sql(
+    ["AccountId", "snapshot_date"],
+    f"SELECT * FROM (SELECT *, {_SNAPSHOT_DATE} AS snapshot_date FROM ({_IN_SCOPE_ROWS})) d "
+    "WHERE snapshot_date IS NOT NULL",
+)
+
+
+def _change(name: str) -> str:
+    change = f"l.{name} - p.{name}"
+    if name.endswith("_Percentage"):
+        change = f"round({change}, 2)"
+    elif name == "Total_NonCompliance_Log_Score":
+        change = f"round({change}, 6)"
+    return change
+
+
+ACCOUNT_FEATURE_DRIFT_SQL = f"""
+WITH f AS ({_DATED_FEATURES}),
+r AS (SELECT *, row_number() OVER (PARTITION BY AccountId ORDER BY snapshot_date DESC) AS k FROM f)
+SELECT l.AccountId, l.snapshot_date AS latest_date, p.snapshot_date AS previous_date,
+  {", ".join(f"{_change(c)} AS change_{c}" for c in FEATURE_COLUMNS)},
+  CASE WHEN p.AccountId IS NOT NULL THEN
+    {" OR ".join(f"coalesce({_change(c)} > 0, false)" for c in WORSENING_FEATURES)}
+  END AS worsening
+FROM (SELECT * FROM r WHERE k = 1) l LEFT JOIN (SELECT * FROM r WHERE k = 2) p ON l.AccountId = p.AccountId
+"""
+
 FAILED_PATCH_TOTAL_SQL = f"""
 SELECT AccountId, CAST(sum(patch_count(FailedPatch, 'failed')) AS BIGINT) AS Total_Failed_Patch_Patch_Count
 FROM ({_IN_SCOPE_ROWS}) GROUP BY AccountId
@@ -639,6 +668,7 @@ def queries_with_patch_functions() -> dict[str, str]:
         "account_features_script_mode": ACCOUNT_FEATURES_SCRIPT_MODE_SQL,
         "snapshot_account_features": SNAPSHOT_ACCOUNT_FEATURES_SQL,
         "account_latest_features": ACCOUNT_LATEST_FEATURES_SQL,
+        "account_feature_drift": ACCOUNT_FEATURE_DRIFT_SQL,
         "failed_patch_total": FAILED_PATCH_TOTAL_SQL,
         "missing_patch_total": MISSING_PATCH_TOTAL_SQL,
         "pending_reboot_patch_total": PENDING_REBOOT_PATCH_TOTAL_SQL,
