@@ -261,11 +261,14 @@ def concurrent_runs(spark: SparkSession, requested: int | None = None) -> int:
 
 
 def stage_in_scope_by_folder(inventory: DataFrame, path: str) -> DataFrame:
-    """Write in-scope rows once, partitioned by folder key; return the table."""
+    """Write in-scope rows once, partitioned by folder key; return the table.
+
+    Rows are clustered by folder first, so each folder's run reads a few
+    files; adaptive execution splits a hot folder over several writers.
+    """
     rows = in_scope(inventory).withColumn("folder", folder_of("source_file"))
-    rows.withColumn(FOLDER_KEY, folder_key("folder")).write.mode("overwrite").partitionBy(
-        FOLDER_KEY
-    ).parquet(path)
+    keyed = rows.withColumn(FOLDER_KEY, folder_key("folder")).hint("rebalance", FOLDER_KEY)
+    keyed.write.mode("overwrite").partitionBy(FOLDER_KEY).parquet(path)
     return inventory.sparkSession.read.parquet(path)
 
 

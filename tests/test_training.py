@@ -126,3 +126,53 @@ def test_training_csv_round_trip_keeps_ids_and_order(spark, scratch):
     df.drop("CompliancePercentage").write.option("header", "true").csv(f"{scratch}/bad")
     with pytest.raises(MissingColumnsError):
         load_training_csv(spark, f"{scratch}/bad")
+
+
+def test_inventory_to_model_runs_each_raw_folder(spark, scratch):
+    from pyspark.ml import PipelineModel
+
+    from inventory_rows import inventory_df
+    from patchscope.plans.training import inventory_to_model
+
+    def rows(accounts, per_account=2):
+        return [
+            [a, f"i-{a}-{k}", "sat_22:00", "running", "Online", str(k), "[]", "[]",
+             "[{'State': 'Missing'}]" * (k % 2) or "[]", "Linux/UNIX", f"{10 * k} days"]
+            for a in accounts for k in range(per_account)
+        ]
+
+    first = "s3://b/team/raw/2026-01-04/"
+    second = "s3://b/team/raw/2026-01-11/"
+    unlabeled = "s3://b/team/raw/2026-01-18/"
+    out_of_scope = rows(["a9"])
+    out_of_scope[0][2] = "sun_02:00"
+    inventory = (
+        inventory_df(spark, rows(["a1", "a2", "a3", "a4", "a5", "a6"]), first + "inv.xlsx")
+        .union(inventory_df(spark, rows(["a1", "a2"]) + out_of_scope[:1], second + "inv.xlsx"))
+        .union(inventory_df(spark, rows(["a7"]), unlabeled + "inv.xlsx"))
+        .union(inventory_df(spark, rows(["a1", "a8"]), "s3://b/team/misc/2026-01-04/inv.xlsx"))
+    )
+    labels = spark.createDataFrame(
+        [(f"a{i}", f"account {i}", 10.0 * i) for i in range(1, 6)] + [("a8", "account 8", 50.0)],
+        "AccountId string, AccountName string, CompliancePercentage double",
+    )
+    tables = f"{scratch}/tables"
+    inventory.write.parquet(f"{tables}/fleet_inventory.parquet")
+    labels.write.parquet(f"{tables}/compliance_labels.parquet")
+
+    out = f"{scratch}/out"
+    result = inventory_to_model(spark, tables, out=out, parallel_runs=2, settings=SMALL_FOREST)
+    got = {r.InputData: r for r in result.collect()}
+    assert sorted(got) == [first, second, unlabeled]
+    assert (got[first].n_accounts, got[first].n_labeled) == (6, 5)
+    assert (got[first].n_train, got[first].n_test) == (4, 1)
+    assert (got[second].n_accounts, got[second].n_labeled) == (2, 2)
+    assert (got[second].n_train, got[second].n_test) == (1, 1)
+    assert (got[unlabeled].n_accounts, got[unlabeled].n_labeled) == (1, 0)
+    assert got[unlabeled].mae is None
+
+    processed = f"{out}/s3/b/team/processed/2026-01-04/"
+    snapshot = spark.read.parquet(f"{processed}snapshot")
+    assert snapshot.count() == 12 and "folder" not in snapshot.columns
+    model = PipelineModel.load(f"{processed}model/")
+    assert model.stages[-1].getNumTrees == SMALL_FOREST["numTrees"]
