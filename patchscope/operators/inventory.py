@@ -102,27 +102,28 @@ def patch_list_decode(df: DataFrame) -> DataFrame:
 def patch_state_census(df: DataFrame) -> DataFrame:
     """Decoded entries by list column and normalised text state.
 
-    Each cell is first reduced to one ``(state, count)`` pair per distinct
-    state, so a cell with thousands of entries adds only a few rows before
-    the aggregation.
+    One scan decodes all three list columns. Each cell is first reduced to
+    one ``(state, count)`` pair per distinct state, so a cell with thousands
+    of entries adds only a few rows before the aggregation.
     """
-    parts = []
-    for column in PATCH_LIST_STATES:
+
+    def per_state(column: str) -> Column:
         states = F.filter(text_states(decode_entries(column)), lambda s: s.isNotNull())
-        per_state = F.transform(
+        return F.transform(
             F.array_distinct(states),
             lambda s: F.struct(
                 s.alias("state"), F.size(F.filter(states, lambda x: x == s)).alias("n")
             ),
         )
-        parts.append(
-            df.select(
-                F.lit(column).alias("list_column"),
-                "AccountId",
-                F.explode(per_state).alias("e"),
-            ).select("list_column", "AccountId", "e.state", "e.n")
-        )
-    entries = parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("list_column"), per_state(c).alias("states")) for c in PATCH_LIST_STATES]
+    )
+    entries = (
+        df.select("AccountId", F.inline(cells))
+        .select("list_column", "AccountId", F.explode("states").alias("e"))
+        .select("list_column", "AccountId", "e.state", "e.n")
+    )
     return entries.groupBy("list_column", "state").agg(
         F.sum("n").cast("long").alias("n_entries"),
         F.count_distinct("AccountId").alias("n_accounts"),
