@@ -10,10 +10,12 @@ then dealt to the pieces by their rank among pieces of the same length.
 from __future__ import annotations
 
 import json
+import os
 import re
 import zlib
 from collections import Counter
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +56,7 @@ class WordCachedTokenizer:
     _RUN = re.compile(r"\s \s|\s \Z")
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -74,14 +77,27 @@ class WordCachedTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, dtype="<u4").tobytes() for one in found]
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+    def _words(self, text: str) -> list[str] | None:
+        """Parts to encode one by one: the first after a space, others bare."""
         if not self.by_word or self._RUN.search(text) or any(t in text for t in self.special):
-            return self._encode([text])[0]
-        first, *words = text.split(" ")
-        missing = list(self.known.missing(words))
-        self.known.update(zip(missing, self._encode([" " + word for word in missing])))
-        return self._encode([first])[0] + b"".join(map(self.known.__getitem__, words))
+            return None
+        words = text.split(" ")
+        words[0] = " " + words[0]
+        return words
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        words = [self._words(text) for text in texts]
+        missing = list(self.known.missing(chain.from_iterable(w for w in words if w)))
+        parts = [part[1:] if part[:1] == " " else " " + part for part in missing]
+        self.known.update(zip(missing, self._encode(parts)))
+        ids_of = self.known.__getitem__
+        ids = [
+            self._encode([text])[0] if found is None else b"".join(map(ids_of, found))
+            for text, found in zip(texts, words)
+        ]
+        self.known.forget_long(missing)
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -112,8 +128,9 @@ def pieces_of(
         encoder, part, seen = tokenizer_at(tokenizer), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             source, rows = [], []
-            for at, value in enumerate(batch.column(1).to_pylist()):
-                ids = encoder.encode(value or "") + end
+            texts = [value or "" for value in batch.column(1).to_pylist()]
+            for at, ids in enumerate(encoder.encode(texts)):
+                ids += end
                 for start in range(0, len(ids), 4 * capacity):
                     piece = ids[start : start + 4 * capacity]
                     length = len(piece) // 4

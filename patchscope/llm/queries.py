@@ -8,8 +8,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patchscope.llm import line_dedup, packing, quality_rules, simhash
+from patchscope.llm import (
+    byte_bpe,
+    embedding_dedup,
+    lattice_lm,
+    line_dedup,
+    packing,
+    quality_rules,
+    simhash,
+    token_counts,
+    url_rules,
+)
 from patchscope.llm.shared import tokenizer_file
+from patchscope.session import output_dir
+
+#: Rules for web pages: a host and the start of a path, and their verdict.
+URL_RULES = [
+    ("org/", "allow"),
+    ("example.org/es/", "block"),
+    ("example.org/en/1", "block"),
+    ("com/fr/", "allow"),
+    ("com/de/", "block"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +65,42 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document's text without lines that an earlier one has."""
     found = line_dedup.dedup_lines(_table(spark, folder, "documents"))
     return found.select("doc.doc_id", "text", "n_lines", "n_removed")
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's URL."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_rules.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text they decode to."""
+    found = byte_bpe.encode_texts(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is over 4096 tokens."""
+    found = token_counts.count_tokens(
+        _table(spark, folder, "documents"),
+        tokenizer_file("piece_bpe_32k.model"),
+        output_dir(spark, "token-counts", folder),
+    )
+    return found.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability, by a model of six sevenths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return lattice_lm.score_texts(docs, held_out, tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of vectors with equal labels and a cosine of 0.98."""
+    return embedding_dedup.near_vectors(_table(spark, folder, "embeddings"), similarity=0.98)

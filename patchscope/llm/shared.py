@@ -43,7 +43,7 @@ class RecentCache(dict):
     entries are computed again, so the bound never changes a result.
     """
 
-    def __init__(self, entries: int = 400_000):
+    def __init__(self, entries: int = 600_000):
         super().__init__()
         self.entries = entries
         self.old: dict = {}
@@ -53,8 +53,17 @@ class RecentCache(dict):
         if len(self) > self.entries:
             self.old = dict(self)
             self.clear()
-        absent = set(keys) - self.keys()
-        for key in absent & self.old.keys():
-            self[key] = self.old[key]
-            absent.discard(key)
+        absent = set()
+        for key in set(keys):
+            if key not in self:
+                if key in self.old:
+                    self[key] = self.old[key]
+                else:
+                    absent.add(key)
         return absent
+
+    def forget_long(self, keys, length: int = 64) -> None:
+        """Drop the ``keys`` over ``length`` characters, which rarely recur."""
+        for key in keys:
+            if len(key) > length:
+                del self[key]
