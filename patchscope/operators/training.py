@@ -51,7 +51,7 @@ TEST_FRACTION = 0.2
 
 def require_label(df: DataFrame, label: str = LABEL) -> DataFrame:
     if label not in df.columns:
-        raise MissingColumnsError(f"{label} column not found")
+        raise MissingColumnsError(f"the training table has no label column named {label}")
     return df
 
 
@@ -183,18 +183,10 @@ def with_test_flag(
         below += r["count"]
     if k == 0 or cut_bucket is None:
         return df.withColumn("is_test", F.lit(k > 0 and n > 0))
-    edge = hashed.where(F.col("_bucket") == cut_bucket)
-    # Within the straddling bucket, a row is a test row when fewer than
-    # ``need`` rows of the bucket precede it in (hash, key) order.
-    ranked = edge.select("_h", "_tie").withColumn(
-        "_r", F.row_number().over(Window.orderBy("_h", "_tie"))
-    )
-    chosen = ranked.where(F.col("_r") <= need).select("_h", "_tie", F.lit(True).alias("_chosen"))
-    flagged = hashed.join(chosen, ["_h", "_tie"], "left")
-    is_test = (F.col("_bucket") < cut_bucket) | (
-        (F.col("_bucket") == cut_bucket) & F.coalesce(F.col("_chosen"), F.lit(False))
-    )
-    return flagged.withColumn("is_test", is_test).drop("_h", "_tie", "_bucket", "_chosen")
+    order = Window.orderBy("_h", "_tie")
+    edge = hashed.where(F.col("_bucket") == cut_bucket).withColumn("is_test", F.row_number().over(order) <= need)
+    rest = hashed.where(F.col("_bucket") != cut_bucket).withColumn("is_test", F.col("_bucket") < cut_bucket)
+    return edge.union(rest).drop("_h", "_tie", "_bucket")
 
 
 def forest_pipeline(feature_columns: Sequence[str], settings: dict | None = None) -> Pipeline:
@@ -228,6 +220,4 @@ def holdout_metrics(scored: DataFrame, label: str = "label", prediction: str = "
 
 
 def log_metrics(metrics: dict) -> None:
-    log.info("MAE  : %s", metrics.get("mae"))
-    log.info("RMSE : %s", metrics.get("rmse"))
-    log.info("R2   : %s", metrics.get("r2"))
+    log.info("held-out accounts: mae=%(mae)s rmse=%(rmse)s r2=%(r2)s", metrics)

@@ -63,10 +63,10 @@ def in_scope_snapshot(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def snapshot_account_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Features per (folder, account); each folder's output replaced alone."""
+    """Features per (folder, account); stored by folder."""
     out = out or output_dir(spark, "snapshot_account_features", root)
     features = per_folder_features(read_inventory(spark, root))
-    return write_folder_partitions(features, out, "folder", one_file_per_folder=True)
+    return write_folder_partitions(features, out, "folder")
 
 
 def account_latest_features(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from patchscope.operators import training as tr
 from patchscope.operators.features import account_features, in_scope
 from patchscope.plans.features import account_feature_table
 from patchscope.session import new_run_dir, output_dir
-from patchscope.sources.sinks import CSV_OPTIONS, FOLDER_KEY, folder_key, write_table
+from patchscope.sources.sinks import FOLDER_KEY, folder_key, read_csv, write_csv, write_table
 from patchscope.sources.tables import read_inventory, read_labels
 
 log = logging.getLogger(__name__)
@@ -142,10 +142,14 @@ def compliance_model_training(spark: SparkSession, root: str, out: str | None =
     return spark.createDataFrame([metrics], METRICS_SCHEMA)
 
 
+class NoModelError(RuntimeError):
+    """There is no saved model to score with."""
+
+
 def _saved_model(spark: SparkSession, root: str) -> PipelineModel:
     path = f"{training_output(spark, root)}/model"
     if not _exists(spark, path):
-        compliance_model_training(spark, root)
+        raise NoModelError(f"no saved model at {path}; run compliance_model_training first")
     return PipelineModel.load(path)
 
 
@@ -158,25 +162,24 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def model_scoring(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Predict every account's compliance with the saved model.
 
-    Uses the model at ``model_path``, or the one the training job saved;
-    when the training job has not run yet it runs once first. Scoring
-    itself never trains.
+    Uses the model at ``model_path``, or the one the training job saved for
+    this table folder. Without a saved model it fails; it never trains.
     """
     model = PipelineModel.load(model_path) if model_path else _saved_model(spark, root)
     return tr.score(model, account_feature_table(spark, root))
 
 
 def prediction_residuals(spark: SparkSession, root: str) -> DataFrame:
-    """Per held-out account: label, saved model's prediction and residual."""
-    model = _saved_model(spark, root)
-    rows, _ = training_table(spark, root)
-    test = tr.with_test_flag(rows).where(F.col("is_test"))
-    scored = tr.score(model, test, keep=("AccountId", tr.LABEL))
-    return scored.select(
-        "AccountId",
-        F.col(tr.LABEL).alias("label"),
-        "prediction",
-        (F.col(tr.LABEL) - F.col("prediction")).alias("residual"),
+    """Per held-out account: label, prediction and residual of the training run.
+
+    Reads the test predictions that the training job stored, so they belong
+    to that run's metrics whatever has changed since.
+    """
+    path = f"{training_output(spark, root)}/test_predictions"
+    if not _exists(spark, path):
+        raise NoModelError(f"no test predictions at {path}; run compliance_model_training first")
+    return spark.read.parquet(path).select(
+        "AccountId", "label", "prediction", (F.col("label") - F.col("prediction")).alias("residual")
     )
 
 
@@ -196,13 +199,13 @@ def training_table_load(spark: SparkSession, root: str, out: str | None = None)
     """
     out = out or output_dir(spark, "training_table_load", root)
     rows, _ = training_table(spark, root)
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
+    write_csv(rows, out)
     return load_training_csv(spark, out)
 
 
 def load_training_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV training table with a header as ``(AccountId, features, label)``."""
-    table = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    table = read_csv(spark, path)
     tr.require_label(table)
     columns = tr.feature_columns_of(table)
     log.info("training table %s: %d rows, %d columns", path, table.count(), len(table.columns))
@@ -235,6 +238,7 @@ def run_folder(
     processed_output: str,
     model_output: str,
     settings: dict | None = None,
+    features: DataFrame | None = None,
 ) -> dict:
     """One run of the whole job for one snapshot folder.
 
@@ -242,12 +246,15 @@ def run_folder(
     folder that receives the in-scope snapshot and the features, and the
     model-output folder. ``staged`` holds in-scope inventory rows with their
     ``folder`` and partitioned by folder key, so a run reads only its own
-    folder's files.
+    folder's files. ``features`` are the folder's account features if they
+    have been computed already.
     """
     key = hashlib.md5(input_data.encode("utf-8")).hexdigest()
     rows = staged.where(F.col(FOLDER_KEY) == F.lit(key)).where(F.col("folder") == F.lit(input_data))
     snapshot = write_table(rows.drop(FOLDER_KEY, "folder"), f"{processed_output}snapshot")
-    features = write_table(account_features(snapshot), f"{processed_output}features")
+    features = write_table(
+        account_features(snapshot) if features is None else features, f"{processed_output}features"
+    )
     training, _ = tr.training_set(features, labels)
     training = write_table(training, f"{processed_output}training")
     n_accounts, n_labeled = features.count(), training.count()
@@ -255,9 +262,9 @@ def run_folder(
     return {"InputData": input_data, "n_accounts": n_accounts, "n_labeled": n_labeled, **metrics}
 
 
-def concurrent_runs(spark: SparkSession, requested: int | None = None) -> int:
-    """How many folder runs share the cluster at a time (default: one per slot)."""
-    return max(1, requested or spark.sparkContext.defaultParallelism)
+#: Folder runs that share the cluster at a time. Each fits a forest whose
+#: trees are held by the driver, so the number doesn't grow with the cluster.
+PARALLEL_RUNS = 4
 
 
 def stage_in_scope_by_folder(inventory: DataFrame, path: str) -> DataFrame:
@@ -269,14 +276,14 @@ def stage_in_scope_by_folder(inventory: DataFrame, path: str) -> DataFrame:
     rows = in_scope(inventory).withColumn("folder", folder_of("source_file"))
     keyed = rows.withColumn(FOLDER_KEY, folder_key("folder")).hint("rebalance", FOLDER_KEY)
     keyed.write.mode("overwrite").partitionBy(FOLDER_KEY).parquet(path)
-    return inventory.sparkSession.read.parquet(path)
+    return inventory.sparkSession.read.schema(keyed.schema).parquet(path)
 
 
 def inventory_to_model(
     spark: SparkSession,
     root: str,
     out: str | None = None,
-    parallel_runs: int | None = None,
+    parallel_runs: int = PARALLEL_RUNS,
     settings: dict | None = None,
 ) -> DataFrame:
     """Run the whole job once per snapshot folder that has a ``raw`` segment.
@@ -284,8 +291,9 @@ def inventory_to_model(
     Each folder's run parameters are derived from its path; outputs go
     under ``out`` mirroring the processed and model paths. The inventory is
     scanned once to stage the in-scope rows by folder; the runs are
-    independent and ``parallel_runs`` of them (default one per task slot)
-    share the cluster at a time.
+    independent and ``parallel_runs`` of them share the cluster at a time.
+    Metrics of all finished runs are stored under ``out``/runs; if some runs
+    failed, the job names them at the end.
     """
     out = out or output_dir(spark, "inventory_to_model", root)
     inventory = read_inventory(spark, root)
@@ -313,6 +321,15 @@ def inventory_to_model(
             settings,
         )
 
-    with ThreadPoolExecutor(max_workers=concurrent_runs(spark, parallel_runs)) as pool:
-        results = list(pool.map(one, runs))
-    return spark.createDataFrame(results, RUN_SCHEMA)
+    results, failed = [], []
+    with ThreadPoolExecutor(max_workers=parallel_runs) as pool:
+        started = [(run["InputData"], pool.submit(one, run)) for run in runs]
+        for folder, future in started:
+            if future.exception() is None:
+                results.append(future.result())
+            else:
+                failed.append(f"{folder}: {future.exception()}")
+    metrics = write_table(spark.createDataFrame(results, RUN_SCHEMA), f"{out}/runs")
+    if failed:
+        raise RuntimeError(f"{len(failed)} of {len(runs)} folder runs failed; {out}/runs has the others:\n" + "\n".join(failed))
+    return metrics

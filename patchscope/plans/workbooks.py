@@ -13,9 +13,13 @@ from patchscope.sources.sinks import write_folder_partitions, write_table
 from patchscope.sources.tables import read_workbook_files
 
 
-def workbook_discovery(spark: SparkSession, root: str) -> DataFrame:
-    """Uploaded objects and whether each is a workbook to ingest."""
-    return wb.discover(read_workbook_files(spark, root).select("path"))
+def workbook_discovery(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Uploaded objects and whether each is a workbook to ingest.
+
+    With ``folder``, only its workbooks; the job fails if there is none.
+    """
+    found = wb.discover(read_workbook_files(spark, root).select("path"))
+    return found if folder is None else wb.require_workbooks(found, folder)
 
 
 def _landed(spark: SparkSession, root: str, out: str) -> DataFrame:
@@ -44,8 +48,8 @@ def workbook_rejects(spark: SparkSession, root: str, out: str | None = None) ->
 def workbook_to_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The feature stage straight from uploads, one snapshot per folder.
 
-    Writes each folder's in-scope snapshot and feature table (replacing only
-    the folders seen) and quarantines unreadable workbooks.
+    Writes each folder's in-scope snapshot and feature table (replacing
+    earlier output) and quarantines unreadable workbooks.
     """
     out = out or output_dir(spark, "workbook_to_features", root)
     landed = _landed(spark, root, out)
@@ -53,4 +57,4 @@ def workbook_to_features(spark: SparkSession, root: str, out: str | None = None)
     rows = in_scope(wb.ingested_rows(landed)).withColumn("folder", folder_of("source_file"))
     snapshot = write_folder_partitions(rows, f"{out}/snapshot", "folder")
     features = account_features(snapshot.where(F.col("folder").isNotNull()), keys=("folder", "AccountId"))
-    return write_folder_partitions(features, f"{out}/features", "folder", one_file_per_folder=True)
+    return write_folder_partitions(features, f"{out}/features", "folder")
