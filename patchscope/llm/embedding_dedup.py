@@ -33,10 +33,19 @@ BLOCK = 2000
 LEAF = 128
 
 
-def directions(sample: np.ndarray) -> np.ndarray:
-    """Orthonormal directions, the one with the largest spread first."""
-    _, vectors = np.linalg.eigh(np.cov(sample, rowvar=False).reshape(sample.shape[1], -1))
-    return vectors[:, ::-1]
+def fit(frames):
+    """Orthonormal directions of the sample, the one with the largest spread first.
+
+    They are those of the most frequent dimension.
+    """
+    frames = list(frames)
+    if frames:
+        sample = pd.concat(frames, ignore_index=True)
+        sample = sample[sample["vector"].map(len) == sample["vector"].map(len).mode()[0]]
+        units = np.stack(sample["vector"]) / sample["norm"].to_numpy()[:, None]
+        centred = units - units.mean(axis=0)
+        _, vectors = np.linalg.eigh(centred.T @ centred)
+        yield pd.DataFrame({"direction": list(vectors.T[::-1])})
 
 
 def interval_join(a: np.ndarray, b: np.ndarray, reach: float, found, a0: int = 0, b0: int = 0) -> None:
@@ -126,13 +135,10 @@ def near_vectors(
         usable.groupBy("label", "vector", "norm").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
         "distinct-vectors",
     )
-    sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector", "norm").toPandas()
-    if len(sample):
-        width = int(sample["vector"].map(len).mode()[0])
-        sample = sample[sample["vector"].map(len) == width]
-        turn = directions(np.stack(sample["vector"]) / sample["norm"].to_numpy()[:, None])
-    else:
-        width, turn = 1, np.eye(1)
+    sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector", "norm")
+    turn = np.array([row["direction"] for row in sample.coalesce(1).mapInPandas(fit, "direction array<double>").collect()])
+    turn = turn.T if len(turn) else np.eye(1)
+    width = len(turn)
     cell_width = float(np.sqrt(max(1e-6, 2 - 2 * similarity))) + 1e-6
     axes = min(GRID, width)
 

@@ -86,6 +86,22 @@ def _count_rows(counts: Counter) -> pa.RecordBatch:
     )
 
 
+def frequent_from(words: DataFrame) -> float:
+    """A count that at most :data:`FREQUENT` words reach.
+
+    Counts are grouped by their size in steps of a tenth of a power of two,
+    so a few hundred numbers tell it for any number of words.
+    """
+    sizes = words.groupBy(F.floor(F.log2("n") * 10).alias("size")).count().orderBy(F.desc("size")).collect()
+    total, least = 0, math.inf
+    for row in sizes:
+        total += row["count"]
+        if total > FREQUENT:
+            break
+        least = 2 ** (row["size"] / 10)
+    return least * (1 - 1e-9) if least < math.inf else 2.0**62
+
+
 def piece_scores(words: DataFrame, ranks: str) -> tuple[dict[bytes, float], float]:
     """log10 probabilities of the pieces and of a word's end.
 
@@ -125,7 +141,9 @@ def score_texts(
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end),
     ``n_known`` (tokens that occur in training texts), ``train_tokens``,
     ``base_score`` (log10 probability by smoothed word counts) and ``score``
-    (log10 probability by this model). Null texts are empty: one end. Rows
+    (log10 probability by this model). The base score gives every unseen word the
+    same small weight however it is spelled, so it sums to more than one over
+    all words; the model's probabilities do not. Null texts are empty: one end. Rows
     are scored one by one, repeated ids too; a null ``held_out`` counts as
     false. Without training texts all words are spelled.
     """
@@ -161,7 +179,7 @@ def score_texts(
         return base, most + math.log10(10 ** (seen - most) + 10 ** (unseen - most))
 
     frequent = {END: (*score(END, 0), False)}
-    for row in words.orderBy(F.desc("n"), "word").limit(FREQUENT).collect():
+    for row in words.where(F.col("n") >= frequent_from(words)).collect():
         frequent[bytes(row["word"])] = (*score(bytes(row["word"]), row["n"]), True)
     known = spark.sparkContext.broadcast(frequent)
 

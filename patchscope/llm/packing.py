@@ -195,6 +195,29 @@ def _first_patterns(counts: dict[int, int], capacity: int) -> list[Counter]:
     return patterns
 
 
+def times_vector(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """Their product, without the threads of a linear algebra library.
+
+    The driver started its JVM as a child process, after which such threads
+    can block for ever.
+    """
+    return np.einsum("ij,j->i", matrix, vector)
+
+
+def inverted(matrix: np.ndarray) -> np.ndarray:
+    """The inverse by Gauss-Jordan elimination, also without threads."""
+    size = len(matrix)
+    rows = np.hstack([matrix.astype(float), np.eye(size)])
+    for at in range(size):
+        pivot = at + int(np.abs(rows[at:, at]).argmax())
+        rows[[at, pivot]] = rows[[pivot, at]]
+        rows[at] /= rows[at, at]
+        others = rows[:, at].copy()
+        others[at] = 0
+        rows -= np.outer(others, rows[at])
+    return rows[:, size:]
+
+
 def fill_patterns(counts: dict[int, int], capacity: int, gap: float = GAP) -> list[tuple[Counter, int]]:
     """Patterns of lengths and how often to use each, leaving few pieces over.
 
@@ -215,15 +238,15 @@ def fill_patterns(counts: dict[int, int], capacity: int, gap: float = GAP) -> li
         return out
 
     basis = _first_patterns(counts, capacity)
-    inverse = np.linalg.inv(np.array([column(p) for p in basis]).T)
-    use = inverse @ need
+    inverse = inverted(np.array([column(p) for p in basis]).T)
+    use = times_vector(inverse, need)
     values, pivots = np.zeros(capacity + 1), 0
     while use.sum() > (1 + gap) * volume and pivots < MOST_PATTERNS:
         values[lengths] = inverse.sum(axis=0)
         worth, pattern = best_pattern(values, capacity)
         if worth <= 1 + gap:
             break
-        change = inverse @ column(pattern)
+        change = times_vector(inverse, column(pattern))
         steps = np.full(len(use), np.inf)
         np.divide(use, change, out=steps, where=change > 1e-9)
         out = int(steps.argmin())
@@ -236,8 +259,8 @@ def fill_patterns(counts: dict[int, int], capacity: int, gap: float = GAP) -> li
         inverse[out] = pivot
         pivots += 1
         if pivots % 500 == 0:  # rounding errors add up
-            inverse = np.linalg.inv(np.array([column(p) for p in basis]).T)
-            use = np.maximum(inverse @ need, 0)
+            inverse = inverted(np.array([column(p) for p in basis]).T)
+            use = np.maximum(times_vector(inverse, need), 0)
     left, chosen = Counter(counts), []
     for pattern, times in zip(basis, use):
         whole = min(int(times + 1e-6), *(left[length] // n for length, n in pattern.items()))
