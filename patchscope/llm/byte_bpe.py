@@ -28,36 +28,46 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 class RankQueue:
-    """Places waiting by rank; :meth:`pop` gives the leftmost of the lowest."""
+    """Buckets of places by merge rank, and a bitmap of the ranks that wait.
 
-    def __init__(self):
+    Each bucket is a heap, so its first place is the leftmost.
+    """
+
+    def __init__(self, buckets: dict[int, list[int]]):
+        self.buckets = buckets
         self.summary = 0
         self.leaves: dict[int, int] = {}
-        self.buckets: dict[int, list[int]] = {}
+        for rank in buckets:
+            self._mark(rank)
 
-    def push(self, rank: int, place: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, place)
-            return
-        self.buckets[rank] = [place]
+    def _mark(self, rank: int) -> None:
         leaf = rank >> 8
         self.leaves[leaf] = self.leaves.get(leaf, 0) | 1 << (rank & 255)
         self.summary |= 1 << leaf
 
-    def pop(self) -> tuple[int, int] | None:
+    def push(self, rank: int, place: int) -> None:
+        bucket = self.buckets.get(rank)
+        if bucket is None:
+            self.buckets[rank] = [place]
+            self._mark(rank)
+        else:
+            heappush(bucket, place)
+
+    def lowest(self) -> int:
+        """The lowest rank that waits, by the first set bit; -1 if none does."""
         if not self.summary:
-            return None
+            return -1
         leaf = (self.summary & -self.summary).bit_length() - 1
         bits = self.leaves[leaf]
-        rank = leaf << 8 | (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        place = heappop(bucket)
-        if not bucket:
-            self.leaves[leaf] = bits = bits & (bits - 1)
-            if not bits:
-                self.summary &= self.summary - 1
-        return rank, place
+        return leaf << 8 | (bits & -bits).bit_length() - 1
+
+    def close(self, rank: int) -> None:
+        """Forget the bucket of ``rank``, which is empty."""
+        del self.buckets[rank]
+        leaf = rank >> 8
+        self.leaves[leaf] &= ~(1 << (rank & 255))
+        if not self.leaves[leaf]:
+            self.summary &= ~(1 << leaf)
 
 
 class BytePairEncoder:
@@ -80,59 +90,70 @@ class BytePairEncoder:
         """The rank of two neighbouring tokens' merge, or -1."""
         if left < 0 or right < 0:
             return -1
-        rank = self.pairs.get((left, right))
-        if rank is None:
-            rank = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
-            if len(self.pairs) > 2_000_000:
-                self.pairs.clear()
-            self.pairs[left, right] = rank
+        if len(self.pairs) > 1_000_000:
+            self.pairs.clear()
+        self.pairs[left, right] = rank = self.ranks.get(self.tokens[left] + self.tokens[right], -1)
         return rank
 
-    def merge(self, pre_tokens: list[bytes]) -> list[list[int]]:
-        """The ids of each pre-token. -1 stands between two of them."""
-        ids = [-1]
+    def merge(self, pre_tokens: list[bytes]) -> tuple[bytes, list[int]]:
+        """The ids of all pre-tokens, and how many stand before each and the end."""
+        ids = [-1]  # -1 also stands between two pre-tokens, and -2 for a merged token
         single = [self.ranks[bytes([byte])] for byte in range(256)]
         for pre_token in pre_tokens:
             whole = self.ranks.get(pre_token)
             ids += [whole] if whole is not None else [single[byte] for byte in pre_token]
             ids.append(-1)
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
-        waiting, pair_rank, queue = [-1] * len(ids), self._pair_rank, RankQueue()
-        for place in range(len(ids) - 1):
-            rank = pair_rank(ids[place], ids[place + 1])
+        pairs, pair_rank = self.pairs.get, self._pair_rank
+        waiting, buckets = [], {}
+        for place, pair in enumerate(zip(ids, ids[1:])):
+            rank = pairs(pair)
+            if rank is None:
+                rank = pair_rank(*pair)
+            waiting.append(rank)
             if rank >= 0:
-                waiting[place] = rank
-                queue.push(rank, place)
-        while (item := queue.pop()) is not None:
-            rank, place = item
-            if waiting[place] != rank:
-                continue  # stale: the pair has changed
-            gone = after[place]
-            right, left = after[gone], before[place]
-            ids[place], ids[gone] = rank, -2
-            after[place], before[right] = right, place
-            waiting[gone] = -1
-            for start, end in ((place, right), (left, place)):
-                new = pair_rank(ids[start], ids[end])
-                waiting[start] = new
-                if new >= 0:
-                    queue.push(new, start)
-        found, current = [], []
-        for token in ids[1:]:
-            if token >= 0:
-                current.append(token)
-            elif token == -1:
-                found.append(current)
-                current = []
-        return found
+                if rank in buckets:
+                    buckets[rank].append(place)
+                else:
+                    buckets[rank] = [place]
+        waiting.append(-1)
+        queue = RankQueue(buckets)
+        push = queue.push
+        while (rank := queue.lowest()) >= 0:
+            bucket, lowest = buckets[rank], rank
+            while bucket and lowest == rank:
+                place = heappop(bucket)
+                if waiting[place] != rank:
+                    continue  # stale: the pair has changed
+                gone = after[place]
+                right, left = after[gone], before[place]
+                ids[place], ids[gone] = rank, -2
+                after[place], before[right] = right, place
+                waiting[gone] = -1
+                for start, pair in ((place, (rank, ids[right])), (left, (ids[left], rank))):
+                    new = pairs(pair)
+                    if new is None:
+                        new = pair_rank(*pair)
+                    waiting[start] = new
+                    if new >= 0:
+                        push(new, start)
+                        lowest = min(lowest, new)
+            if not bucket:
+                queue.close(rank)
+        left_over = np.array(ids[1:], dtype=np.int64)
+        left_over = left_over[left_over != -2]
+        ends = np.flatnonzero(left_over == -1) - np.arange(len(pre_tokens))
+        return left_over[left_over >= 0].astype("<u4").tobytes(), [0, *ends.tolist()]
 
     def _encode_parts(self, parts: list[str]) -> list[bytes]:
-        pre_tokens = [[piece.encode("utf-8") for piece in self.split(part)] for part in parts]
-        merged = iter(self.merge(list(chain.from_iterable(pre_tokens))))
-        return [
-            np.array([token for _ in pieces for token in next(merged)], dtype="<u4").tobytes()
-            for pieces in pre_tokens
-        ]
+        pre_tokens = [self.split(part) for part in parts]
+        ids, ends = self.merge([piece.encode("utf-8") for piece in chain.from_iterable(pre_tokens)])
+        found, first = [], 0
+        for pieces in pre_tokens:
+            last = first + len(pieces)
+            found.append(ids[4 * ends[first] : 4 * ends[last]])
+            first = last
+        return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers.
