@@ -102,31 +102,25 @@ def patch_list_decode(df: DataFrame) -> DataFrame:
 def patch_state_census(df: DataFrame) -> DataFrame:
     """Decoded entries by list column and normalised text state.
 
-    One scan decodes all three list columns. Each cell is first reduced to
-    one ``(state, count)`` pair per distinct state, so a cell with thousands
-    of entries adds only a few rows before the aggregation.
+    One scan decodes each cell of the three list columns once. Entries are
+    counted per account before the shuffle, so a cell with thousands of them
+    sends only one row per state.
     """
-
-    def per_state(column: str) -> Column:
-        states = F.filter(text_states(decode_entries(column)), lambda s: s.isNotNull())
-        return F.transform(
-            F.array_distinct(states),
-            lambda s: F.struct(
-                s.alias("state"), F.size(F.filter(states, lambda x: x == s)).alias("n")
-            ),
-        )
-
     cells = F.array(
-        *[F.struct(F.lit(c).alias("list_column"), per_state(c).alias("states")) for c in PATCH_LIST_STATES]
+        *[
+            F.struct(F.lit(c).alias("list_column"), text_states(decode_entries(c)).alias("states"))
+            for c in PATCH_LIST_STATES
+        ]
     )
     entries = (
         df.select("AccountId", F.inline(cells))
-        .select("list_column", "AccountId", F.explode("states").alias("e"))
-        .select("list_column", "AccountId", "e.state", "e.n")
+        .select("list_column", "AccountId", F.explode("states").alias("state"))
+        .where(F.col("state").isNotNull())
     )
-    return entries.groupBy("list_column", "state").agg(
+    per_account = entries.groupBy("list_column", "state", "AccountId").agg(F.count(F.lit(1)).alias("n"))
+    return per_account.groupBy("list_column", "state").agg(
         F.sum("n").cast("long").alias("n_entries"),
-        F.count_distinct("AccountId").alias("n_accounts"),
+        F.count("AccountId").alias("n_accounts"),
     )
 
 
