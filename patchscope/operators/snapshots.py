@@ -244,28 +244,16 @@ def folder_file_manifest(df: DataFrame) -> DataFrame:
         F.sum(h1).alias("_h1"),
         F.sum(h2).alias("_h2"),
     ).withColumn("folder", folder_of("source_file"))
-    other = files.select(
-        F.col("folder").alias("_folder"),
-        F.col("source_file").alias("_other"),
-        F.col("n_rows").alias("_n"),
-        F.col("_h1").alias("_o1"),
-        F.col("_h2").alias("_o2"),
-    )
-    twins = (
-        files.join(
-            other,
-            (files["folder"] == other["_folder"])
-            & (files["n_rows"] == other["_n"])
-            & (files["_h1"] == other["_o1"])
-            & (files["_h2"] == other["_o2"])
-            & (files["source_file"] != other["_other"]),
-            "inner",
-        )
-        .groupBy("source_file")
-        .agg(F.min("_other").alias("same_as"))
-    )
-    return files.join(twins, "source_file", "left").select(
-        "source_file", "folder", "n_rows", "n_instances", "loaded_at", "same_as"
+    # Among equal files the sibling is the first by name; the first one's is the second.
+    equal = Window.partitionBy("folder", "n_rows", "_h1", "_h2").orderBy("source_file")
+    first = F.min("source_file").over(equal)
+    return files.select(
+        "source_file",
+        "folder",
+        "n_rows",
+        "n_instances",
+        "loaded_at",
+        F.when(F.col("source_file") == first, F.lead("source_file").over(equal)).otherwise(first).alias("same_as"),
     )
 
 
