@@ -11,11 +11,12 @@ It is not JSON: strings use single quotes, ``None``/``True``/``False`` and
 quotes, braces and escapes. Decoding runs inside the JVM in three steps:
 
 1. Outside quoted text, replace ``None``, ``True``, ``False`` and datetime
-   calls (with any ``tzinfo=...()`` argument) by ``null``; turn Python's
-   ``\\xNN`` escapes into JSON ``\\u00NN``.
-2. Parse ``{"v": <cell>, "end": 1}`` as ``struct<v: array<variant>, end: int>``
-   with single quotes allowed. The sentinel field fails the parse when the
-   cell has text after its list (``[...] * 2``) or is no list at all.
+   calls (with any ``tzinfo=...()`` argument) by ``null``, and JSON's own
+   ``null``, ``true`` and ``false``, which are no Python values, by an invalid
+   word; turn Python's ``\\xNN`` escapes into JSON ``\\u00NN``.
+2. Parse ``{"v": [<cell>], "end": 1}`` with single quotes allowed. The parse
+   fails when the cell has text after its list (``[...] * 2``); a cell with
+   anything beside its list gives ``v`` a second value and is refused.
 3. Read each top-level entry's ``State``; entries that are no dict give
    null, nested dicts are never looked into, and a repeated key keeps its
    last value.
@@ -47,9 +48,11 @@ PATCH_LIST_STATES = {
 
 _QUOTED = r"""'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+\""""
 _CALL_ARGS = r"\((?:[^()]++|\((?:[^()]++|\([^()]*+\))*+\))*+\)"
-_PY_TOKEN = rf"datetime\.\w+{_CALL_ARGS}|\bNone\b|\bTrue\b|\bFalse\b"
-#: Consumes quoted text and plain characters up to the next Python token.
-PY_TOKEN_PATTERN = rf"\G((?:{_QUOTED}|(?!{_PY_TOKEN})[^'\"])*+)(?:{_PY_TOKEN})"
+_PY_TOKEN = rf"datetime\.\w+{_CALL_ARGS}|\b(?:None|True|False)\b"
+_JSON_TOKEN = r"\b(?:null|true|false)\b"
+#: Consumes quoted text and plain characters up to the next token; a JSON one
+#: is the second group.
+PY_TOKEN_PATTERN = rf"\G((?:{_QUOTED}|(?!{_PY_TOKEN}|{_JSON_TOKEN})[^'\"])*+)(?:{_PY_TOKEN}|({_JSON_TOKEN}))"
 #: A ``\xNN`` escape preceded by an even number of backslashes.
 HEX_ESCAPE_PATTERN = r"(?<!\\)((?:\\\\)*+)\\x([0-9a-fA-F]{2})"
 
@@ -60,21 +63,22 @@ _JSON_OPTIONS = {
     "allowUnquotedControlChars": "true",
     "mode": "PERMISSIVE",
 }
-_ENVELOPE = "struct<v: array<variant>, end: int>"
-_TYPED_ENVELOPE = "struct<v: array<struct<State: string>>, end: int>"
+_ENVELOPE = "struct<v: array<array<variant>>, end: int>"
+_TYPED_ENVELOPE = "struct<v: array<array<struct<State: string>>>, end: int>"
 
 
 def _as_json(stripped: Column) -> Column:
-    without_tokens = F.regexp_replace(stripped, PY_TOKEN_PATTERN, "$1null")
+    without_tokens = F.regexp_replace(stripped, PY_TOKEN_PATTERN, "$1null$2")
     return F.regexp_replace(without_tokens, HEX_ESCAPE_PATTERN, "$1\\\\u00$2")
 
 
 def _envelope(stripped: Column) -> Column:
-    return F.concat(F.lit('{"v": '), _as_json(stripped), F.lit(', "end": 1}'))
+    return F.concat(F.lit('{"v": ['), _as_json(stripped), F.lit('], "end": 1}'))
 
 
-def _is_list(stripped: Column) -> Column:
-    return stripped.startswith("[") & stripped.endswith("]")
+def _is_list(stripped: Column, parsed: Column) -> Column:
+    """Whether the cell is one list and nothing else."""
+    return stripped.startswith("[") & stripped.endswith("]") & (parsed["end"] == 1) & (F.size(parsed["v"]) == 1)
 
 
 def _let(value: Column, body) -> Column:
@@ -90,7 +94,7 @@ def decode_entries(c: Column | str) -> Column:
     """``array<variant>`` of the cell's top-level entries, or null."""
     s = strip(col_of(c))
     parsed = F.from_json(_envelope(s), _ENVELOPE, _JSON_OPTIONS)
-    return _let(parsed, lambda p: F.when(_is_list(s) & (p["end"] == 1), p["v"]))
+    return _let(parsed, lambda p: F.when(_is_list(s, p), F.get(p["v"], F.lit(0))))
 
 
 def decoded_states(c: Column | str) -> Column:
@@ -102,8 +106,8 @@ def decoded_states(c: Column | str) -> Column:
     typed = F.from_json(_envelope(s), _TYPED_ENVELOPE, _JSON_OPTIONS)
 
     def states(t: Column) -> Column:
-        typed_ok = _is_list(s) & (t["end"] == 1) & t["v"].isNotNull()
-        fast = F.transform(t["v"], lambda e: norm(e["State"]))
+        typed_ok = _is_list(s, t) & F.get(t["v"], F.lit(0)).isNotNull()
+        fast = F.transform(F.get(t["v"], F.lit(0)), lambda e: norm(e["State"]))
         return F.when(typed_ok, fast).otherwise(entry_states(decode_entries(s)))
 
     return _let(typed, states)

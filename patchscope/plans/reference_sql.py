@@ -10,13 +10,13 @@ Python reference instead.
 
 from __future__ import annotations
 
-from patchscope.functions.cells import DECIMAL_NUMBER
-from patchscope.functions.text import WHITESPACE
 from patchscope.operators.features import FEATURE_COLUMNS
 from patchscope.operators.snapshots import WORSENING_FEATURES
 
-_WS_SQL = " || ".join(f"chr({ord(ch)})" for ch in WHITESPACE)
-_WS_CLASS = "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE)
+# Unicode white space, as code points.
+_SPACES = [*range(9, 14), *range(28, 33), 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
+_WS_SQL = " || ".join(f"chr({code})" for code in _SPACES)
+_WS_CLASS = "".join(f"\\x{{{code:x}}}" for code in _SPACES)
 
 
 def _strip(expr: str) -> str:
@@ -37,8 +37,9 @@ _DAYS = (
     f"CASE WHEN regexp_matches({_strip('Uptime')}, '{_UPTIME}') "
     f"THEN TRY_CAST(regexp_extract({_strip('Uptime')}, '{_UPTIME}', 1) AS BIGINT) END"
 )
+_DECIMAL = r"(?i)^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)(e[-+]?[0-9]+)?$"
 _NUMBER = (
-    f"CASE WHEN regexp_matches({_strip('TotalNonCompliantCount')}, '{DECIMAL_NUMBER}') "
+    f"CASE WHEN regexp_matches({_strip('TotalNonCompliantCount')}, '{_DECIMAL}') "
     f"THEN TRY_CAST({_strip('TotalNonCompliantCount')} AS DOUBLE) END"
 )
 _OFFLINE = _norm("coalesce(ssm_ping_status, '')") + " IN ('connectionlost', '')"

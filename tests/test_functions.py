@@ -97,6 +97,11 @@ def fixture_cases():
         ["[{'State': 'Failed', 'T': datetime.datetime(2024, 1, 2, tzinfo=tzoffset(None, 3600))}]", 1],
         ["['{\"State\": \"failed\"}']", 0],
         ["[{'State': 'Failed'}]} x [2]", 0],
+        ["[{'State': 'Failed'}], 'x': []", 0],
+        ["[{'State': 'Failed'}], []", 0],
+        ["[{'State': 'Failed'}, null]", 0],
+        ["[{'State': 'Failed', 'Ok': true}]", 0],
+        ["[{'State': 'Failed', 'Title': 'null, true', 'Ok': True}]", 1],
     ]
 
 
