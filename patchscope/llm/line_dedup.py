@@ -68,27 +68,32 @@ def _hash(data: bytes) -> int:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """Document key, place, 128-bit digest and half keys of every line that counts."""
+    """Document key, place, 128-bit digest and half keys of every line with words.
+
+    ``short`` lines never go, but it counts whether they are new.
+    """
     schema = T.StructType(
         [
             docs.schema["doc_id"],
             docs.schema["text_key"],
             T.StructField("line", T.IntegerType()),
             T.StructField("digest", T.BinaryType()),
+            T.StructField("short", T.BooleanType()),
             T.StructField("halves", T.ArrayType(T.LongType())),
         ]
     )
 
     def sign(batches):
         for batch in batches:
-            source, places, digests, halves = [], [], [], []
+            source, places, digests, short, halves = [], [], [], [], []
             for at, text in enumerate(batch.column(2).to_pylist()):
                 for place, line in enumerate((text or "").split("\n")):
                     words = line_words(line)
-                    if len(words) >= MIN_WORDS:
+                    if words:
                         source.append(at)
                         places.append(place)
                         digests.append(xxhash.xxh3_128_digest(b" ".join(words)))
+                        short.append(len(words) < MIN_WORDS)
                         halves.append(half_keys(words) if len(words) >= MIN_WORDS_EDITED - 1 else [])
             rows = pa.array(source, pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -97,6 +102,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
                     batch.column(1).take(rows),
                     pa.array(places, pa.int32()),
                     pa.array(digests, pa.binary()),
+                    pa.array(short, pa.bool_()),
                     pa.array(halves, pa.list_(pa.int64())),
                 ],
                 names=schema.names,
@@ -183,7 +189,8 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     five words always stay.
 
     Returns a struct column ``doc`` with all columns of ``docs`` as they
-    were, ``text`` without the removed lines, ``n_lines`` and ``n_removed``.
+    were, ``text`` without the removed lines, ``n_lines``, ``n_removed`` and
+    ``n_new``, the lines with words that have no earlier copy, short ones too.
     Null texts stay null, with no lines. Repeated rows count as one document
     and lose the same lines.
     """
@@ -207,11 +214,14 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         edited.select("digest", F.lit(True).alias("edited")), "digest", "full"
     )
     dropped = (
-        signed.select("digest", place.alias("own"))
+        signed.select("digest", "short", place.alias("own"))
         .join(repeated, "digest")
         .where("edited or own <> first")
         .groupBy(F.col("own.doc_id").alias("lost_id"), F.col("own.text_key").alias("lost_key"))
-        .agg(F.collect_set("own.line").alias("lost"))
+        .agg(
+            F.collect_set(F.when(~F.col("short"), F.col("own.line"))).alias("lost"),
+            F.collect_set("own.line").alias("seen"),
+        )
     )
     joined = keyed.join(
         dropped,
@@ -219,9 +229,11 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         "left",
     )
     kept = F.expr("array_join(filter(split(text, '\\n', -1), (line, at) -> not array_contains(lost, at)), '\\n')")
+    worded = F.expr(r"size(filter(split(text, '\\n', -1), line -> line rlike '[^\\x20\\x09-\\x0D]'))")
     return joined.select(
         "doc",
-        F.when(F.col("lost").isNull(), F.col("text")).otherwise(kept).alias("text"),
+        F.when(F.coalesce(F.size("lost"), F.lit(0)) == 0, F.col("text")).otherwise(kept).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1))).alias("n_lines"),
         F.coalesce(F.size("lost"), F.lit(0)).alias("n_removed"),
+        (F.coalesce(worded, F.lit(0)) - F.coalesce(F.size("seen"), F.lit(0))).alias("n_new"),
     )

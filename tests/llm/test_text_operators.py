@@ -281,3 +281,15 @@ def test_pipeline_stages_keep_columns(spark, docs, empty):
             kept = stage(spark, rows, "")
             assert kept.columns == rows.columns
             kept.collect()
+
+
+def test_pipeline_drops_copies_that_hold_short_lines(spark):
+    import corpus_pipeline
+
+    # Made-up documents: an exact copy with a short line, and a list of new
+    # short lines under a repeated one.
+    long = " ".join(WORDS[:20])
+    texts = [f"{long}\nMent que.", f"{long}\nMent que.", f"{long}\nred apples\ngreen pears"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("n_chars", F.length("text"))
+    kept = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, rows, "").collect()}
+    assert kept == {0: texts[0], 2: "red apples\ngreen pears"}
