@@ -1,9 +1,11 @@
-"""Removing lines that repeat, up to one changed word, across documents.
-
-Two lines are copies if at most one word was added, left out or replaced.
-Lines that differ so have a common variant with at most one word deleted, so
-equal hashed variants bring them together (a deletion neighbourhood); the
-words are then compared, and the earliest line stays.
+"""Removing lines that repeat, up to a tenth of their words, across documents.
+
+Two lines are copies if they differ in at most one word for every ten of the
+longer one, each added, left out or replaced. Lines of up to 19 words that
+differ so have a common variant with at most one word deleted, so equal
+hashed variants bring them together (a deletion neighbourhood). Longer lines
+are found by the passages they share, see ``long_lines``. The words are then
+compared, and the earliest line stays.
 """
 
 from __future__ import annotations
@@ -15,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patchscope.llm.long_lines import LONG, edited_long_lines, word_edits
 from patchscope.llm.shared import short_batches, stored
 
 #: Shorter lines are never removed: headings and list marks recur by nature.
 MIN_WORDS = 5
 
-#: From so many words on, lines that differ in one word are copies as well.
-MIN_WORDS_EDITED = 10
+#: Copies may differ in one word for every so many words of the longer line.
+WORDS_PER_EDIT = 10
 
 
 def line_words(line: str) -> list[bytes]:
@@ -51,16 +54,11 @@ def variants(words: list[bytes]) -> list[tuple[int, int]]:
     return found
 
 
-def one_edit(a: str, b: str) -> bool:
-    """Whether at most one word was added, left out or replaced."""
+def are_copies(a: str, b: str) -> bool:
+    """Whether two lines differ in no more words than their length allows."""
     x, y = line_words(a), line_words(b)
-    if abs(len(x) - len(y)) > 1:
-        return False
-    shorter = min(len(x), len(y))
-    same = next((at for at in range(shorter) if x[at] != y[at]), shorter)
-    if len(x) == len(y):
-        return x[same + 1 :] == y[same + 1 :]
-    return x[same + (len(x) > len(y)) :] == y[same + (len(y) > len(x)) :]
+    allowed = max(len(x), len(y)) // WORDS_PER_EDIT
+    return abs(len(x) - len(y)) <= allowed and word_edits(x, y) <= allowed
 
 
 def _hash(data: bytes) -> int:
@@ -94,7 +92,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
                         places.append(place)
                         digests.append(xxhash.xxh3_128_digest(b" ".join(words)))
                         short.append(len(words) < MIN_WORDS)
-                        halves.append(half_keys(words) if len(words) >= MIN_WORDS_EDITED - 1 else [])
+                        halves.append(half_keys(words) if WORDS_PER_EDIT - 1 <= len(words) < LONG else [])
             rows = pa.array(source, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -115,12 +113,32 @@ def _variants(lines: pd.Series) -> pd.Series:
     return pd.Series([[{"variant": v, "gap": gap} for v, gap in variants(line_words(line))] for line in lines])
 
 
-def _one_edit(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([one_edit(x, y) for x, y in zip(a, b)], dtype=bool)
+def _are_copies(a: pd.Series, b: pd.Series) -> pd.Series:
+    return pd.Series([are_copies(x, y) for x, y in zip(a, b)], dtype=bool)
+
+
+def _with_texts(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``first``, ``digest`` and ``text`` of distinct lines."""
+    wanted = firsts.groupBy("first.doc_id", "first.text_key").agg(
+        F.collect_list(F.struct("first.line", "digest")).alias("wanted")
+    )
+    texts = docs.select("doc_id", "text_key", "text").join(
+        wanted.withColumnRenamed("doc_id", "wanted_id").withColumnRenamed("text_key", "wanted_key"),
+        F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_key") == F.col("wanted_key")),
+    )
+    lines = texts.select(
+        "doc_id", "text_key", F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w")
+    )
+    return stored(
+        lines.select(
+            F.struct("doc_id", "text_key", "w.line").alias("first"), "w.digest", F.expr("lines[w.line]").alias("text")
+        ).dropDuplicates(["digest"]),
+        "lines",
+    )
 
 
 def _edited_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
-    """``digest`` of each distinct line with an earlier one at one edit from it.
+    """``digest`` of each line under 20 words with an earlier one at one edit from it.
 
     ``firsts`` has distinct lines with their earliest place ``first`` and half
     keys. Only lines that share half of their words with another give
@@ -129,23 +147,7 @@ def _edited_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     halves = firsts.select("digest", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     digests = halves.join(shared, "half", "left_semi").select("digest").distinct()
-    wanted = (
-        firsts.join(digests, "digest", "left_semi")
-        .groupBy("first.doc_id", "first.text_key")
-        .agg(F.collect_list(F.struct("first.line", "digest")).alias("wanted"))
-    )
-    texts = docs.select("doc_id", "text_key", "text").join(
-        wanted.withColumnRenamed("doc_id", "wanted_id").withColumnRenamed("text_key", "wanted_key"),
-        F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.col("text_key") == F.col("wanted_key")),
-    )
-    lines = stored(
-        texts.select("doc_id", "text_key", F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("w")).select(
-            F.struct("doc_id", "text_key", "w.line").alias("first"),
-            "w.digest",
-            F.expr("lines[w.line]").alias("text"),
-        ),
-        "lines",
-    )
+    lines = _with_texts(docs, firsts.join(digests, "digest", "left_semi"))
     varied_by = F.pandas_udf(_variants, "array<struct<variant long, gap int>>")
     varied = stored(
         lines.select("first", "digest", F.explode(varied_by("text")).alias("v")).select(
@@ -170,11 +172,11 @@ def _edited_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         .groupBy(F.col("own.digest").alias("digest"), F.col("other.digest").alias("other"))
         .agg(F.count("*").alias("n"))
     )
-    texts_of = lines.select("digest", "text").dropDuplicates(["digest"])
+    texts_of = lines.select("digest", "text")
     return (
         earlier.join(texts_of, "digest")
         .join(texts_of.select(F.col("digest").alias("other"), F.col("text").alias("other_text")), "other")
-        .where(F.pandas_udf(_one_edit, "boolean")("text", "other_text"))
+        .where(F.pandas_udf(_are_copies, "boolean")("text", "other_text"))
         .select("digest")
         .distinct()
     )
@@ -185,8 +187,8 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
     Earliest means the smallest document id, then the place in the text. A
     line goes if an earlier line equals it, apart from case A-Z and white
-    space, or (from ten words on) is one word edit away. Lines of fewer than
-    five words always stay.
+    space, or differs in at most one word for every ten of the longer line.
+    Lines of fewer than five words always stay.
 
     Returns a struct column ``doc`` with all columns of ``docs`` as they
     were, ``text`` without the removed lines, ``n_lines``, ``n_removed`` and
@@ -209,7 +211,10 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         ),
         "first-lines",
     )
-    edited = stored(_edited_copies(keyed, firsts.where("size(halves) > 0")), "edited")
+    long = edited_long_lines(
+        keyed, firsts, line_words, lambda lines: _with_texts(keyed, lines), F.pandas_udf(_are_copies, "boolean")
+    )
+    edited = stored(_edited_copies(keyed, firsts.where("size(halves) > 0")).union(long).distinct(), "edited")
     repeated = firsts.where("n > 1").select("digest", "first").join(
         edited.select("digest", F.lit(True).alias("edited")), "digest", "full"
     )

@@ -155,26 +155,58 @@ def test_patterns_leave_little_padding():
     assert sum(end - start for _, start, end, *_ in rows) == len(lengths)
 
 
-def test_line_dedup_matches_brute_force(docs, empty):
-    found = {r.doc.doc_id: r for r in line_dedup.dedup_lines(docs).collect()}
+def edits(a, b):
+    """Word edits by the plain distance table."""
+    row = list(range(len(b) + 1))
+    for n, word in enumerate(a, 1):
+        last, row = row, [n]
+        for at, other in enumerate(b):
+            row.append(min(last[at + 1] + 1, row[at] + 1, last[at] + (word != other)))
+    return row[-1]
+
+
+def without_repeated_lines(texts):
     seen, want = [], {}
-    for at, text in enumerate(TEXTS):
+    for at, text in enumerate(texts):
         kept = []
         for line in (text or "").split("\n"):
             words = line_dedup.line_words(line)
-            copy = len(words) >= 5 and any(
-                words == other or min(len(words), len(other)) >= 10 and line_dedup.one_edit(line, b" ".join(other).decode())
-                for other in seen
-            )
+            copy = len(words) >= 5 and any(edits(words, other) <= max(len(words), len(other)) // 10 for other in seen)
             if not copy:
                 kept.append(line)
             if len(words) >= 5:
                 seen.append(words)
         want[at] = None if text is None else "\n".join(kept)
-    assert {at: row.text for at, row in found.items()} == want
+    return want
+
+
+def test_line_dedup_matches_brute_force(docs, empty):
+    found = {r.doc.doc_id: r.text for r in line_dedup.dedup_lines(docs).collect()}
+    assert found == without_repeated_lines(TEXTS)
     assert line_dedup.dedup_lines(empty).count() == 0
 
 
+def test_longer_lines_may_differ_in_more_words(spark):
+    # Made-up lines: copies with about a tenth of their words changed, a
+    # little more or less, beside lines that share one common passage.
+    rng = np.random.default_rng(5)
+    word = lambda: f"v{rng.integers(0, 10**6)}"
+    texts = []
+    for size in (18, 20, 29, 30, 57, 110):
+        line = [word() for _ in range(size)]
+        texts.append(" ".join(line))
+        for changes in (2, size // 10, size // 10, size // 10 + 1):
+            copy = list(line)
+            for at in rng.choice(size, changes, replace=False):
+                copy[at] = rng.choice(["", word(), f"{copy[at]} {word()}"])
+            texts.append(" ".join(copy))
+        texts.append(" ".join(WORDS[:9] + [word() for _ in range(size)]))
+    want = without_repeated_lines(texts)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc.doc_id: r.text for r in line_dedup.dedup_lines(rows).collect()} == want
+    assert 10 < sum(text == "" for text in want.values()) < 24
+
+
 def test_token_counts_match_the_library_and_use_the_cache(spark, docs, empty, scratch):
     import sentencepiece
 
