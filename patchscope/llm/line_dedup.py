@@ -10,6 +10,8 @@ compared, and the earliest line stays.
 
 from __future__ import annotations
 
+import re
+
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -23,15 +25,33 @@ from patchscope.llm.shared import short_batches, stored
 #: Shorter lines are never removed: headings and list marks recur by nature.
 MIN_WORDS = 5
 
+#: Scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana, Han.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+#: In these scripts, about as long as ``MIN_WORDS`` words.
+MIN_CHARACTERS = 15
+
 #: Copies may differ in one word for every so many words of the longer line.
 WORDS_PER_EDIT = 10
 
 
 def line_words(line: str) -> list[bytes]:
-    """The words of a line, A-Z lower-cased, split at ASCII white space."""
+    """The words of a line, A-Z lower-cased, split at ASCII white space.
+
+    Every character of a script without spaces is a word of its own.
+    """
+    if not line.isascii():
+        line = UNSPACED.sub(r" \g<0> ", line)
     return line.encode("utf-8").lower().split()
 
 
+def is_short(line: str, words: list[bytes]) -> bool:
+    """Whether a line has too few words, and too few characters without spaces."""
+    if len(words) < MIN_WORDS or line.isascii():
+        return len(words) < MIN_WORDS
+    return len(line.encode("utf-8").split()) < MIN_WORDS and len(UNSPACED.findall(line)) < MIN_CHARACTERS
+
+
 def half_keys(words: list[bytes]) -> list[int]:
     """Hashes of which any two lines with one edit between them share one.
 
@@ -91,7 +111,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
                         source.append(at)
                         places.append(place)
                         digests.append(xxhash.xxh3_128_digest(b" ".join(words)))
-                        short.append(len(words) < MIN_WORDS)
+                        short.append(is_short(line, words))
                         halves.append(half_keys(words) if WORDS_PER_EDIT - 1 <= len(words) < LONG else [])
             rows = pa.array(source, pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -188,7 +208,9 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     Earliest means the smallest document id, then the place in the text. A
     line goes if an earlier line equals it, apart from case A-Z and white
     space, or differs in at most one word for every ten of the longer line.
-    Lines of fewer than five words always stay.
+    Lines of fewer than five words always stay, unless they have fifteen
+    characters of scripts that put no spaces between words; there, every
+    character counts as a word.
 
     Returns a struct column ``doc`` with all columns of ``docs`` as they
     were, ``text`` without the removed lines, ``n_lines``, ``n_removed`` and

@@ -207,6 +207,16 @@ def test_longer_lines_may_differ_in_more_words(spark):
     assert 10 < sum(text == "" for text in want.values()) < 24
 
 
+def test_line_dedup_counts_characters_where_words_have_no_spaces(spark):
+    # Made-up lines: a repeated sentence, a copy with one other character and
+    # a repeated heading.
+    line = "这个句子没有空格但是它比五个词长得多"
+    texts = [f"{line}\n版权所有違者必究", line, line.replace("五", "六"), "版权所有違者必究"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc.doc_id: r.text for r in line_dedup.dedup_lines(rows).collect()}
+    assert found == {0: texts[0], 1: "", 2: "", 3: texts[3]}
+
+
 def test_token_counts_match_the_library_and_use_the_cache(spark, docs, empty, scratch):
     import sentencepiece
 
