@@ -217,6 +217,12 @@ def test_line_dedup_counts_characters_where_words_have_no_spaces(spark):
     assert found == {0: texts[0], 1: "", 2: "", 3: texts[3]}
 
 
+def test_nine_word_lines_are_copies_only_of_ten_word_ones():
+    nine, ten = " ".join(WORDS[:9]), " ".join(WORDS[:10])
+    assert line_dedup.are_copies(nine, ten)
+    assert not line_dedup.are_copies(nine, " ".join(WORDS[:8] + WORDS[9:10]))
+
+
 def test_token_counts_match_the_library_and_use_the_cache(spark, docs, empty, scratch):
     import sentencepiece
 
