@@ -86,7 +86,7 @@ def argument_errors(arguments: Column, parameters: Column) -> Column:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> DataFrame:
-    """One row per tool call with its result, place, errors and JSON.
+    """One row per tool call, or result without one, with place, errors and JSON.
 
     ``calls`` has ``chat``, ``call_id``, ``turn``, ``name``, ``arguments``
     (JSON text) and ``after``; ``results`` has ``chat``, ``call_id``, ``turn``
@@ -97,33 +97,51 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
     result, else one more than the call they use; null in a circle),
     ``turn``, ``n_results``, ``errors`` and ``json``, which holds the call and
     its earliest result with sorted keys. Repeated calls with one identifier
-    count once, the earliest. Calls without identifier are left out, as no
-    result can name them. A call with no result, an unknown tool, invalid
-    JSON or arguments that break the schema says so in ``errors``.
+    count once, the earliest. A call with no result, an unknown tool, invalid
+    JSON or arguments that break the schema says so in ``errors``. So do
+    results that no call has asked for ('no call', one row per identifier, with
+    the earliest result's turn) and each call or result without chat or
+    identifier ('no identifier'); these have a null position.
     """
-    named = calls.where("call_id is not null and chat is not null")
+    has_key = F.col("call_id").isNotNull() & F.col("chat").isNotNull()
+    named = calls.where(has_key)
+    loose_calls = calls.where(~has_key).select(
+        "chat", "call_id", "turn", "name", "arguments", "after", F.lit(True).alias("called")
+    )
+    loose_results = results.where(~has_key).select(
+        "chat", "call_id", F.struct("turn", "content").alias("result"), F.lit(1).cast("long").alias("n_results")
+    )
     first = named.groupBy("chat", "call_id").agg(
         F.min(F.struct("turn", "name", "arguments", "after")).alias("call")
     )
     calls = stored(first.select("chat", "call_id", "call.*"), "calls")
-    answers = results.groupBy("chat", "call_id").agg(
+    answers = results.where(has_key).groupBy("chat", "call_id").agg(
         F.min(F.struct("turn", "content")).alias("result"), F.count("*").alias("n_results")
     )
     schemas = tools.groupBy("name").agg(F.first("parameters").alias("parameters"))
     linked = (
-        calls.join(answers, ["chat", "call_id"], "left")
+        calls.withColumn("called", F.lit(True))
         .join(call_depths(calls), ["chat", "call_id"])
+        .join(answers, ["chat", "call_id"], "full")
+        .unionByName(loose_calls, allowMissingColumns=True)
+        .unionByName(loose_results, allowMissingColumns=True)
         .join(schemas, "name", "left")
     )
     checked = linked.withColumn(
         "given", F.try_variant_get(F.try_parse_json("arguments"), "$", "map<string, variant>")
     )
     errors = (
-        F.when(F.col("parameters").isNull(), F.array(F.lit("unknown tool")))
+        F.when(F.col("called").isNull(), F.array().cast("array<string>"))
+        .when(F.col("parameters").isNull(), F.array(F.lit("unknown tool")))
         .when(F.col("given").isNull(), F.array(F.lit("invalid arguments")))
         .otherwise(argument_errors(F.col("given"), F.col("parameters")))
     )
-    no_result = F.when(F.col("n_results").isNull(), F.array(F.lit("no result"))).otherwise(F.array().cast("array<string>"))
+    unmatched = (
+        F.when(~has_key, F.array(F.lit("no identifier")))
+        .when(F.col("called").isNull(), F.array(F.lit("no call")))
+        .when(F.col("n_results").isNull(), F.array(F.lit("no result")))
+        .otherwise(F.array().cast("array<string>"))
+    )
     line = F.to_json(
         F.struct(
             F.coalesce(canonical_json(F.col("arguments")), F.col("arguments")).alias("arguments"),
@@ -136,8 +154,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: DataFrame) -> D
         "chat",
         "call_id",
         F.col("depth").alias("position"),
-        F.col("turn"),
+        F.when(F.col("called").isNull(), F.col("result.turn")).otherwise(F.col("turn")).alias("turn"),
         F.coalesce("n_results", F.lit(0)).alias("n_results"),
-        F.concat(errors, no_result).alias("errors"),
+        F.concat(errors, unmatched).alias("errors"),
         line.alias("json"),
     )

@@ -300,7 +300,7 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, "a", 9, "add", "not json", None), (1, "a", 9, "add", "not json", None),
         (2, "x", 1, "add", '{"a": 1, "z": 0}', "y"), (2, "y", 2, "none", "{}", "x"), (2, None, 3, "add", "{}", None),
     ]
-    results = [(1, "c", 2, "3"), (1, "c", 3, "4"), (1, "b", 6, None)]
+    results = [(1, "c", 2, "3"), (1, "c", 3, "4"), (1, "b", 6, None), (2, "lost", 7, "5"), (3, None, 8, "6")]
     found = tool_calls.link_tool_calls(
         spark.createDataFrame(calls, "chat long, call_id string, turn long, name string, arguments string, after string"),
         spark.createDataFrame(results, "chat long, call_id string, turn long, content string"),
@@ -316,6 +316,9 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, "c"): (2, 2, []),
         (2, "x"): (None, 0, ["missing b", "unknown z", "no result"]),
         (2, "y"): (None, 0, ["unknown tool", "no result"]),
+        (2, None): (None, 0, ["missing a", "missing b", "no identifier"]),
+        (2, "lost"): (None, 1, ["no call"]),
+        (3, None): (None, 1, ["no identifier"]),
     }
     line = json.loads(rows[1, "c"].json)
     assert list(line) == sorted(line) and line["arguments"] == '{"a":1,"b":2}' and line["result"] == "3"
