@@ -5,7 +5,7 @@ Every function takes the session and a table folder and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchscope.llm import (
@@ -14,9 +14,12 @@ from patchscope.llm import (
     lattice_lm,
     line_dedup,
     packing,
+    periodic_runs,
     quality_rules,
     simhash,
+    token_alignment,
     token_counts,
+    top_vectors,
     url_rules,
 )
 from patchscope.llm.shared import tokenizer_file
@@ -104,3 +107,47 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of vectors with equal labels and a cosine of 0.98."""
     return embedding_dedup.near_vectors(_table(spark, folder, "embeddings"), similarity=0.98)
+
+
+def top_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best partners of every fiftieth vector by integer inner product."""
+    return top_vectors.best_matches(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of the groups."""
+    return token_alignment.align_tokens(
+        _table(spark, folder, "documents"),
+        tokenizer_file("byte_bpe_50k.json"),
+        tokenizer_file("piece_bpe_32k.model"),
+        shown=lambda groups: F.coalesce(F.sha2(groups, 256), F.lit("")),
+    ).withColumnRenamed("groups", "groups_sha256")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Number, digest and strongest of each document's runs, and its text's digest without them.
+
+    The strongest run repeats its period most often; ties go to the first one,
+    then to the shorter period.
+    """
+    found = periodic_runs.collapse_runs(docs, copies=4, shortest=6)
+
+    def stronger(a: Column, b: Column) -> Column:
+        more = a["length"] * b["period"] - b["length"] * a["period"]
+        return F.when(more != 0, -F.signum(more)).otherwise(
+            F.signum(F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(a["period"] - b["period"]))
+        ).cast("int")
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    best = F.get(F.array_sort("runs", stronger), F.lit(0))
+    ranked = found.withColumn("best", best)
+    return ranked.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
