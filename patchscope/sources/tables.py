@@ -35,6 +35,8 @@ INVENTORY = "fleet_inventory"
 LABELS = "compliance_labels"
 ARRIVALS = "arrival_events"
 WORKBOOK_FILES = "workbook_files"
+LABEL_HISTORY = "compliance_label_history"
+PATCH_HISTORY = "patch_history"
 
 
 class MissingColumnsError(ValueError):
