@@ -90,12 +90,13 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_and_evaluate(
     training: DataFrame, model_path: str | None, settings: dict | None = None
-) -> tuple[dict, PipelineModel | None, DataFrame | None]:
+) -> tuple[dict, PipelineModel | None, DataFrame]:
     """Split, fit on the training part, evaluate on the test part, save.
 
     Returns the metrics row as a dict, the fitted model (None when the
     training table has fewer than two rows) and the test rows with
-    predictions.
+    predictions. Without a model, none is left at ``model_path``. Rows need no
+    ``AccountId``.
     """
     tr.require_label(training)
     spark = training.sparkSession
@@ -104,12 +105,15 @@ def fit_and_evaluate(
     test = flagged.where(F.col("is_test"))
     n_train, n_test = train.count(), test.count()
     metrics = {"n_train": n_train, "n_test": n_test, "mae": None, "rmse": None, "r2": None}
+    keep = [c for c in ("AccountId", tr.LABEL) if c in training.columns]
     if n_train + n_test < 2:
-        return metrics, None, None
+        if model_path:
+            discard_model(spark, model_path)
+        return metrics, None, test.limit(0).select(*keep, F.lit(0.0).alias("prediction")).withColumnRenamed(tr.LABEL, "label")
     model = tr.fit_forest(train, tr.feature_columns_of(training.drop("is_test")), settings)
     if model_path:
         model.write().overwrite().save(model_path)
-    scored = tr.score(model, test, keep=("AccountId", tr.LABEL)).withColumnRenamed(tr.LABEL, "label")
+    scored = tr.score(model, test, keep=keep).withColumnRenamed(tr.LABEL, "label")
     if n_test:
         row = tr.holdout_metrics(scored).first()
         metrics.update(mae=row["mae"], rmse=row["rmse"], r2=row["r2"])
@@ -117,6 +121,12 @@ def fit_and_evaluate(
     return metrics, model, scored
 
 
+def discard_model(spark: SparkSession, path: str) -> None:
+    """Write an empty table over the model at ``path``, if there is one."""
+    if _exists(spark, f"{path}/metadata"):
+        spark.createDataFrame([], METRICS_SCHEMA).write.mode("overwrite").parquet(path)
+
+
 def _scratch(spark: SparkSession, name: str) -> str:
     return new_run_dir(spark, "scratch", name)
 
@@ -137,8 +147,7 @@ def compliance_model_training(spark: SparkSession, root: str, out: str | None =
     rows, _ = training_table(spark, root)
     training = write_table(rows, f"{out}/training")
     metrics, _, scored = fit_and_evaluate(training, f"{out}/model")
-    if scored is not None:
-        write_table(scored, f"{out}/test_predictions")
+    write_table(scored, f"{out}/test_predictions")
     return spark.createDataFrame([metrics], METRICS_SCHEMA)
 
 
@@ -148,7 +157,7 @@ class NoModelError(RuntimeError):
 
 def _saved_model(spark: SparkSession, root: str) -> PipelineModel:
     path = f"{training_output(spark, root)}/model"
-    if not _exists(spark, path):
+    if not _exists(spark, f"{path}/metadata"):
         raise NoModelError(f"no saved model at {path}; run compliance_model_training first")
     return PipelineModel.load(path)
 
@@ -217,6 +226,30 @@ def load_training_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+CSV_METRICS = "n_rows long, n_features long, n_train long, n_test long, mae double, rmse double, r2 double"
+
+
+def train_from_csv(spark: SparkSession, path: str, out: str, settings: dict | None = None) -> DataFrame:
+    """Train, evaluate and save the model from a CSV training table with a header.
+
+    Every column but the label and the optional ids is a feature; cells that are
+    no number count as 0, and rows without a label are left out. Equal rows stay
+    separate rows. The model and the test predictions go to ``out``. Returns one
+    row of counts and metrics.
+    """
+    table = tr.require_label(read_csv(spark, path))
+    features = sorted(tr.feature_columns_of(table))
+    ids = [F.col(c) for c in tr.ID_COLUMNS if c in table.columns]
+    numbers = table.select(*ids, *[F.col(f"`{c}`").try_cast("double").alias(c) for c in [*features, tr.LABEL]])
+    rows = numbers.where(F.col(tr.LABEL).isNotNull()).fillna(0.0, subset=features)
+    training = write_table(rows, f"{out}/training")
+    n_rows = training.count()
+    log.info("training table %s: %d rows, %d columns", path, n_rows, len(table.columns))
+    metrics, _, scored = fit_and_evaluate(training, f"{out}/model", settings)
+    write_table(scored, f"{out}/test_predictions")
+    return spark.createDataFrame([metrics | {"n_rows": n_rows, "n_features": len(features)}], CSV_METRICS)
+
+
 RUN_SCHEMA = T.StructType(
     [
         T.StructField("InputData", T.StringType()),

@@ -1,12 +1,15 @@
 import math
+import os
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from patchscope.operators import training as tr
 from patchscope.operators.features import FEATURE_COLUMNS
-from patchscope.plans.training import fit_and_evaluate, load_training_csv
+from patchscope.plans.training import fit_and_evaluate, load_training_csv, train_from_csv
+from patchscope.sources.sinks import write_csv
 from patchscope.sources.tables import MissingColumnsError
 
 SMALL_FOREST = {"numTrees": 10, "maxDepth": 5}
@@ -176,3 +179,36 @@ def test_inventory_to_model_runs_each_raw_folder(spark, scratch):
     assert snapshot.count() == 12 and "folder" not in snapshot.columns
     model = PipelineModel.load(f"{processed}model/")
     assert model.stages[-1].getNumTrees == SMALL_FOREST["numTrees"]
+
+
+def test_training_from_csv_without_ids(spark, scratch):
+    rows = training_rows(spark, 30).drop("AccountId", "AccountName")
+    table = rows.unionByName(rows)  # every row twice
+    write_csv(table, f"{scratch}/table")
+    found = train_from_csv(spark, f"{scratch}/table", f"{scratch}/out", SMALL_FOREST).first()
+    assert (found.n_rows, found.n_features, found.n_train, found.n_test) == (60, len(FEATURE_COLUMNS), 48, 12)
+
+    scored = spark.read.parquet(f"{scratch}/out/test_predictions")
+    again = tr.holdout_metrics(scored).first()
+    assert found.mae == pytest.approx(again.mae) and found.r2 == pytest.approx(again.r2)
+    assert scored.columns == ["label", "prediction"]
+
+    # Another order of rows, files and columns gives the same test rows.
+    write_csv(table.select(*reversed(table.columns)).repartition(7), f"{scratch}/other")
+    train_from_csv(spark, f"{scratch}/other", f"{scratch}/out2", SMALL_FOREST)
+    labels = [sorted(r.label for r in spark.read.parquet(f"{scratch}/{out}/test_predictions").collect()) for out in ("out", "out2")]
+    assert labels[0] == labels[1]
+
+
+def test_no_model_survives_a_run_without_rows(spark, scratch):
+    write_csv(training_rows(spark, 12), f"{scratch}/table")
+    train_from_csv(spark, f"{scratch}/table", f"{scratch}/out", SMALL_FOREST)
+    PipelineModel.load(f"{scratch}/out/model")
+    write_csv(training_rows(spark, 1), f"{scratch}/table")
+    found = train_from_csv(spark, f"{scratch}/table", f"{scratch}/out", SMALL_FOREST).first()
+    assert (found.n_rows, found.n_train, found.n_test, found.mae) == (1, 0, 1, None)
+    assert not os.path.exists(f"{scratch}/out/model/metadata")
+    assert spark.read.parquet(f"{scratch}/out/test_predictions").count() == 0
+    write_csv(training_rows(spark, 3).drop("CompliancePercentage"), f"{scratch}/table")
+    with pytest.raises(MissingColumnsError):
+        train_from_csv(spark, f"{scratch}/table", f"{scratch}/out", SMALL_FOREST)
