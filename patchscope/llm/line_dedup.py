@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patchscope.llm.long_lines import LONG, edited_long_lines, word_edits
+from patchscope.llm.long_lines import LEAST, LONG, edited_long_lines, known_passages, word_edits
 from patchscope.llm.shared import short_batches, stored
 
 #: Shorter lines are never removed: headings and list marks recur by nature.
@@ -86,7 +86,7 @@ def _hash(data: bytes) -> int:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """Document key, place, 128-bit digest and half keys of every line with words.
+    """Document key, place, digest, half keys and passages of every line with words.
 
     ``short`` lines never go, but it counts whether they are new.
     """
@@ -98,12 +98,13 @@ def _signatures(docs: DataFrame) -> DataFrame:
             T.StructField("digest", T.BinaryType()),
             T.StructField("short", T.BooleanType()),
             T.StructField("halves", T.ArrayType(T.LongType())),
+            T.StructField("passages", T.ArrayType(T.LongType())),
         ]
     )
 
     def sign(batches):
         for batch in batches:
-            source, places, digests, short, halves = [], [], [], [], []
+            source, places, digests, short, halves, long = [], [], [], [], [], []
             for at, text in enumerate(batch.column(2).to_pylist()):
                 for place, line in enumerate((text or "").split("\n")):
                     words = line_words(line)
@@ -113,6 +114,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
                         digests.append(xxhash.xxh3_128_digest(b" ".join(words)))
                         short.append(is_short(line, words))
                         halves.append(half_keys(words) if WORDS_PER_EDIT - 1 <= len(words) < LONG else [])
+                        long.append(words if len(words) >= LEAST else [])
             rows = pa.array(source, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [
@@ -122,6 +124,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
                     pa.array(digests, pa.binary()),
                     pa.array(short, pa.bool_()),
                     pa.array(halves, pa.list_(pa.int64())),
+                    pa.array(known_passages(long), pa.list_(pa.int64())),
                 ],
                 names=schema.names,
             )
@@ -229,13 +232,11 @@ def dedup_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     place = F.struct("doc_id", "text_key", "line")
     firsts = stored(
         signed.groupBy("digest").agg(
-            F.min(place).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")
+            F.min(place).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves"), F.first("passages").alias("passages")
         ),
         "first-lines",
     )
-    long = edited_long_lines(
-        keyed, firsts, line_words, lambda lines: _with_texts(keyed, lines), F.pandas_udf(_are_copies, "boolean")
-    )
+    long = edited_long_lines(firsts, lambda lines: _with_texts(keyed, lines), F.pandas_udf(_are_copies, "boolean"))
     edited = stored(_edited_copies(keyed, firsts.where("size(halves) > 0")).union(long).distinct(), "edited")
     repeated = firsts.where("n > 1").select("digest", "first").join(
         edited.select("digest", F.lit(True).alias("edited")), "digest", "full"
