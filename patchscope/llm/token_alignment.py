@@ -31,6 +31,9 @@ from patchscope.llm.shared import short_batches, stored
 REMEMBERED = 500_000
 CHARACTERS = 1 << 25
 
+#: Parts that a tokenizer gets as one text, where their ends tell them apart.
+TOGETHER = 200
+
 #: Pairs whose counts are sent to every worker at most; the most common ones.
 #: The counts of all others are joined.
 COMMON_PAIRS = 1_000_000
@@ -38,7 +41,7 @@ COMMON_PAIRS = 1_000_000
 #: Rows of partial counts that a task holds before it merges and sends them.
 PARTIAL_ROWS = 4_000_000
 
-_SPACE_BESIDE_SPACE = re.compile(r"\A | \Z|\s | \s")
+_SPACE_BESIDE_SPACE = re.compile(r" (?:(?=\s|\Z)|(?<=\s )|(?<=\A ))")
 _SPACE_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -79,6 +82,17 @@ class Tokens:
         self.length = pc.cast(pc.binary_length(self.content), pa.int64())
         self.number = pc.cast(pa.array(np.arange(len(content))), pa.string())
 
+    def ids_of(self, words: list[str]) -> pa.ListArray:
+        """The ids of each word, without white space around it, encoded many at a time."""
+        texts = [" ".join(words[at : at + TOGETHER]) for at in range(0, len(words), TOGETHER)]
+        ids = pc.list_flatten(as_lists(self.encode(texts)))
+        ends = np.cumsum(self.length.take(ids).to_numpy())
+        stops = np.cumsum([len(word.encode()) + 1 for word in words])
+        offsets = np.searchsorted(ends, stops, side="right")
+        if not words or not np.array_equal(ends[offsets - 1], stops):
+            return as_lists(self.encode(words))  # some bytes were changed
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], offsets)), pa.int32()), ids)
+
     def covers(self, ids: pa.ListArray, texts: pa.Array) -> pa.Array:
         """Whether the tokens' bytes are those of the text."""
         return pc.equal(joined(self.content.take(ids.values), ids.offsets.to_numpy(), b""), texts)
@@ -123,7 +137,8 @@ class AlignedParts:
     """A table with one row per distinct part, which grows as parts come up.
 
     ``common`` holds the sorted pairs whose counts are known with those counts
-    and whether each is its first id's highest.
+    and whether each is its first id's highest. Without it, the table has the
+    linked pairs only.
     """
 
     def __init__(self, a: Tokens, b: Tokens, common: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None):
@@ -140,7 +155,14 @@ class AlignedParts:
             self.forget()
         new = [part for part in set(chain.from_iterable(parts)) if part not in self.row_of]
         if new:
-            ids_a, ids_b = as_lists(self.a.encode(new)), as_lists(self.b.encode(new))
+            words, others = [], []
+            for part in new:
+                plain = part and not (part[0].isspace() or part[-1].isspace() or "▁" in part)
+                (words if plain else others).append(part)
+            new = words + others
+            ids_a, ids_b = (
+                pa.concat_arrays([tokens.ids_of(words), as_lists(tokens.encode(others))]) for tokens in (self.a, self.b)
+            )
             texts = pa.array([b" " + part.encode() for part in new], pa.binary())
             same = pc.and_(self.a.covers(ids_a, texts), self.b.covers(ids_b, texts)).to_numpy(zero_copy_only=False)
             first = self.table.num_rows
@@ -150,7 +172,7 @@ class AlignedParts:
         return np.fromiter(map(self.row_of.__getitem__, chain.from_iterable(parts)), np.int64)
 
     def _aligned(self, ids: list[pa.ListArray]) -> pa.Table:
-        """Counts, groups and linked pairs of parts with equal bytes in both."""
+        """Linked pairs, counts and groups of parts with equal bytes in both."""
         ids = ids or [as_lists([]), as_lists([])]
         sides = []
         for name, tokens, lists in zip("ab", (self.a, self.b), ids):
@@ -170,12 +192,14 @@ class AlignedParts:
         def starts(parts: np.ndarray) -> np.ndarray:
             return np.searchsorted(parts, np.arange(n_parts + 1))
 
+        link_starts, group_starts = starts(part), starts(part[shared])
+        if self.common is None:
+            return pa.table({"pairs": pa.ListArray.from_arrays(pa.array(link_starts, pa.int32()), pair)})
         texts = [
             joined(tokens.number.take(pc.list_flatten(lists)), np.concatenate(([0], np.cumsum(has[name])[shared])), ",")
             for name, tokens, lists in zip("ab", (self.a, self.b), ids)
         ]
         groups = pc.binary_join_element_wise(*texts, "|")
-        link_starts, group_starts = starts(part), starts(part[shared])
         columns = {
             "n_a": pc.cast(pc.list_value_length(ids[0]), pa.int64()),
             "n_b": pc.cast(pc.list_value_length(ids[1]), pa.int64()),
@@ -183,8 +207,6 @@ class AlignedParts:
             "n_links": pa.array(np.diff(link_starts)),
             "groups": joined(groups, group_starts, ";"),
         }
-        if self.common is None:
-            return pa.table(columns | {"pairs": pa.ListArray.from_arrays(pa.array(link_starts, pa.int32()), pair)})
         known, counts, highest = self.common
         pairs = pair.to_numpy()
         at = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
