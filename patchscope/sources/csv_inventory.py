@@ -3,8 +3,10 @@
 Files may have their columns in any order, so each row is read by its own file's
 header. Cells come back unchanged: quotes are doubled inside quoted cells, which
 can hold line breaks, commas and backslashes. Only where a file ends its lines
-with ``\\r\\n``, that sequence inside a cell comes back as ``\\n``. A quoted cell can span lines, so a
-file is read by one task and parallelism comes from the number of files.
+with ``\\r\\n``, that sequence inside a cell comes back as ``\\n``.
+
+A quoted cell can span lines, so a file is read by one task and parallelism
+comes from the number of files.
 """
 
 from __future__ import annotations
