@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patchscope.operators import inventory as inv
 from patchscope.operators import snapshots as snap
 from patchscope.session import new_run_dir, output_dir
-from patchscope.sources.versions import latest_version, next_version
+from patchscope.sources.keyed_tables import upsert
 from patchscope.sources.sinks import write_table
 from patchscope.sources.tables import read_inventory, read_table, INVENTORY
 
@@ -125,13 +125,7 @@ def instance_current_state(spark: SparkSession, root: str, table: str | None = N
 def upsert_current_state(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
     """Upsert inventory ``rows`` into the current-state table at ``table``.
 
-    The table is a folder of versions; the newest complete version is the
-    current table. A merge reads the current version and writes the next
-    one, so a failed merge never damages the stored state.
+    Only the buckets that hold an instance of ``rows`` are rewritten; see
+    :mod:`patchscope.sources.keyed_tables`.
     """
-    candidates = snap.state_candidates(rows)
-    current = latest_version(spark, table)
-    merged = snap.merge_current_state(candidates) if current is None else snap.merge_current_state(
-        spark.read.parquet(current), candidates
-    )
-    return write_table(merged, next_version(spark, table))
+    return upsert(snap.state_candidates(rows), table, "ResourceId", snap.merge_current_state)

@@ -21,7 +21,7 @@ from patchscope.operators import training as tr
 from patchscope.operators.features import account_features, in_scope
 from patchscope.plans.features import account_feature_table
 from patchscope.session import new_run_dir, output_dir
-from patchscope.sources.sinks import FOLDER_KEY, folder_key, read_csv, write_csv, write_table
+from patchscope.sources.sinks import FOLDER_KEY, folder_key, path_exists, read_csv, write_csv, write_table
 from patchscope.sources.tables import read_inventory, read_labels
 
 log = logging.getLogger(__name__)
@@ -123,7 +123,7 @@ def fit_and_evaluate(
 
 def discard_model(spark: SparkSession, path: str) -> None:
     """Write an empty table over the model at ``path``, if there is one."""
-    if _exists(spark, f"{path}/metadata"):
+    if path_exists(spark, f"{path}/metadata"):
         spark.createDataFrame([], METRICS_SCHEMA).write.mode("overwrite").parquet(path)
 
 
@@ -157,17 +157,11 @@ class NoModelError(RuntimeError):
 
 def _saved_model(spark: SparkSession, root: str) -> PipelineModel:
     path = f"{training_output(spark, root)}/model"
-    if not _exists(spark, f"{path}/metadata"):
+    if not path_exists(spark, f"{path}/metadata"):
         raise NoModelError(f"no saved model at {path}; run compliance_model_training first")
     return PipelineModel.load(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def model_scoring(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Predict every account's compliance with the saved model.
 
@@ -185,7 +179,7 @@ def prediction_residuals(spark: SparkSession, root: str) -> DataFrame:
     to that run's metrics whatever has changed since.
     """
     path = f"{training_output(spark, root)}/test_predictions"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         raise NoModelError(f"no test predictions at {path}; run compliance_model_training first")
     return spark.read.parquet(path).select(
         "AccountId", "label", "prediction", (F.col("label") - F.col("prediction")).alias("residual")
