@@ -1,10 +1,11 @@
 """Near-duplicate vectors by an epsilon grid order join.
 
-Vectors are turned onto the principal directions of a sample and sorted into
-grid cells as wide as the largest distance of a pair, on the leading ones.
-Only equal and neighbouring cells can hold pairs. Their sorted sequences are
-joined by recursion on intervals, which stops where two intervals are provably
-too far apart.
+Vectors are turned onto the principal directions of a sample and sorted by
+their grid cells on the leading ones; a cell is as wide as the largest distance
+of a pair. The sorted sequence is cut into blocks. Two blocks are joined only if
+their cells are neighbours and their bounds are near enough to hold a pair, by
+recursion on intervals that again stops where two intervals are provably too far
+apart.
 """
 
 from __future__ import annotations
@@ -19,15 +20,18 @@ from pyspark.sql import functions as F
 from patchscope.llm.components import connected_components
 from patchscope.llm.shared import stored
 
-#: The directions are fitted to at most so many vectors. They decide how much
+#: The directions are fitted to about so many vectors. They decide how much
 #: work is skipped, never what is found.
 SAMPLE = 10_000
 
-#: Principal directions that have grid cells.
+#: Principal directions whose grid cells decide which blocks are neighbours.
 GRID = 3
 
-#: Most vectors in one block; fuller cells are split into several blocks.
-BLOCK = 2000
+#: Principal directions that vectors are sorted by and blocks have bounds on.
+SORTED = 8
+
+#: A block holds at most two to the power of so many vectors.
+BLOCK_BITS = 11
 
 #: Intervals up to this length are compared vector by vector.
 LEAF = 128
@@ -112,12 +116,13 @@ def near_vectors(
 ) -> DataFrame:
     """Links and groups of all vectors with a cosine of at least ``similarity``.
 
-    Only vectors with equal labels are compared. Returns ``vec_id``,
-    ``n_links`` (other vectors linked directly), ``component_id`` (smallest id
-    reachable, itself included) and ``kept`` (whether that is its own).
-    Vectors that are null, zero, or hold null or non-finite numbers, those
-    with a null label and those with another dimension than most in the
-    sample link with nothing. Ids must be whole numbers, unique where given.
+    Only vectors with equal labels and dimensions are compared. Returns
+    ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id``
+    (smallest id reachable, itself included) and ``kept`` (whether that is its
+    own), one row per row of ``vectors``. Vectors that are null, zero, or hold
+    null or non-finite numbers and those with a null label or id link with
+    nothing. Ids must be whole numbers, unique but for repeated rows, which are
+    linked to each other.
     """
     spark = vectors.sparkSession
     rows = vectors.select(
@@ -126,75 +131,88 @@ def near_vectors(
         F.col(label).alias("label"),
     )
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    usable = rows.where(
-        F.col("label").isNotNull()
-        & F.col("vec_id").isNotNull()
-        & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    ).withColumn("norm", length).where("norm > 0")
+    finite = ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    compared = F.col("label").isNotNull() & F.col("vec_id").isNotNull() & finite & (length > 0)
+    rows = rows.withColumn("compared", F.coalesce(compared, F.lit(False)))
+    usable = rows.where("compared").withColumn("norm", length)
     distinct = stored(
         usable.groupBy("label", "vector", "norm").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")),
         "distinct-vectors",
     )
-    sample = distinct.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector", "norm")
-    turn = np.array([row["direction"] for row in sample.coalesce(1).mapInPandas(fit, "direction array<double>").collect()])
+    share = min(1.0, SAMPLE / max(1, distinct.count()))
+    sample = distinct.where(F.pmod(F.xxhash64("node"), F.lit(1 << 40)) < int(share * (1 << 40))).select("vector", "norm")
+    turn = np.array([row["direction"] for row in sample.repartition(1).mapInPandas(fit, "direction array<double>").collect()])
     turn = turn.T if len(turn) else np.eye(1)
-    width = len(turn)
-    cell_width = float(np.sqrt(max(1e-6, 2 - 2 * similarity))) + 1e-6
-    axes = min(GRID, width)
+    reach = float(np.sqrt(max(0.0, 2 - 2 * similarity))) + 1e-6
+    cell_width = max(reach, 1e-3)
 
     def place(frames):
         for frame in frames:
-            if len(frame):
-                units = np.stack(frame["vector"]) / frame["norm"].to_numpy()[:, None]
-                turned = units @ turn
-                frame = frame.assign(
-                    turned=list(turned), cell=list(np.floor(turned[:, :axes] / cell_width).astype(np.int32))
-                )
-                yield frame[["node", "copies", "label", "turned", "cell"]]
+            for width, part in frame.groupby(frame["vector"].map(len)):
+                units = np.stack(part["vector"]) / part["norm"].to_numpy()[:, None]
+                # Other dimensions than the sample's keep their own directions.
+                turned = units @ turn if width == len(turn) else units
+                lead = np.zeros((len(part), SORTED))
+                lead[:, : min(SORTED, width)] = turned[:, :SORTED]
+                cells = np.floor(lead / cell_width).astype(np.int32)
+                part = part.assign(turned=list(turned), lead=list(lead), cells=list(cells), width=width)
+                yield part[["node", "copies", "label", "width", "turned", "lead", "cells"]]
 
     label_type = distinct.schema["label"].dataType.simpleString()
-    placed = distinct.where(F.size("vector") == width).mapInPandas(
-        place, f"node long, copies long, label {label_type}, turned array<double>, cell array<int>"
+    placed = distinct.mapInPandas(
+        place,
+        f"node long, copies long, label {label_type}, width int, turned array<double>, lead array<double>, cells array<int>",
+    )
+    # Rows are numbered in grid order; a block is a run of them within one cell.
+    ordered = placed.orderBy("label", "width", "cells", "node").withColumn(
+        "block", F.shiftright(F.monotonically_increasing_id(), BLOCK_BITS)
     )
-    placed = stored(placed, "placed-vectors")
-    cells = placed.groupBy("label", "cell").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks"))
-    cells = stored(cells, "cells")
+    cell = F.slice("cells", 1, GRID).alias("cell")
+    ordered = stored(ordered.select("node", "copies", "label", "width", cell, "block", "turned", "lead"), "placed-vectors")
+    place_of = ["label", "width", "cell", "block"]
+    bounds = [(F.min(F.col("lead")[at]), F.max(F.col("lead")[at])) for at in range(SORTED)]
+    blocks = ordered.groupBy(*place_of).agg(
+        F.array(*(low for low, _ in bounds)).alias("low"), F.array(*(high for _, high in bounds)).alias("high")
+    )
+    blocks = stored(blocks, "blocks")
     # Each cell meets itself and the neighbours after it in grid order.
-    steps = [step for step in product((-1, 0, 1), repeat=axes) if step >= (0,) * axes]
-    near = F.explode(
-        F.array(*(F.array(*(F.col("cell")[at] + step[at] for at in range(axes))) for step in steps))
+    steps = [step for step in product((-1, 0, 1), repeat=GRID) if step >= (0,) * GRID]
+    near = F.explode(F.array(*(F.array(*(F.col("cell")[at] + step[at] for at in range(GRID))) for step in steps)))
+    gaps = (
+        F.greatest(F.lit(0.0), F.col("low_a")[at] - F.col("high_b")[at], F.col("low_b")[at] - F.col("high_a")[at])
+        for at in range(SORTED)
+    )
+    first = blocks.select(
+        "label", "width", F.col("cell").alias("cell_a"), F.col("block").alias("a"),
+        F.col("low").alias("low_a"), F.col("high").alias("high_a"), near.alias("cell_b"),
+    )
+    second = blocks.select(
+        "label", "width", F.col("cell").alias("cell_b"), F.col("block").alias("b"),
+        F.col("low").alias("low_b"), F.col("high").alias("high_b"),
     )
     pairs = (
-        cells.select("label", F.col("cell").alias("cell_a"), F.col("blocks").alias("blocks_a"), near.alias("cell_b"))
-        .join(cells.select("label", F.col("cell").alias("cell_b"), F.col("blocks").alias("blocks_b")), ["label", "cell_b"])
-        .withColumn("a", F.explode(F.expr("sequence(0, blocks_a - 1)")))
-        .withColumn("b", F.explode(F.expr("sequence(0, blocks_b - 1)")))
+        first.join(second, ["label", "width", "cell_b"])
         .where("cell_a <> cell_b or a <= b")
-        .withColumn("pair", F.xxhash64("label", "cell_a", "cell_b", "a", "b"))
+        .where(sum(gap * gap for gap in gaps) <= reach * reach)
+        .withColumn("pair", F.struct("label", "width", "cell_a", "a", "cell_b", "b"))
         .withColumn("same", F.expr("cell_a = cell_b and a = b"))
     )
-    pairs = stored(pairs, "block-pairs")
+    pairs = stored(pairs.select("pair", "same"), "block-pairs")
     sides = pairs.select(
-        "label", "pair", "same", F.col("cell_a").alias("cell"), F.col("a").alias("block"), F.lit(0).alias("side")
-    ).union(pairs.where("not same").select("label", "pair", "same", "cell_b", "b", F.lit(1)))
-    blocked = placed.join(cells, ["label", "cell"]).withColumn(
-        "block", F.expr("cast(pmod(xxhash64(node), blocks) as int)")
-    )
+        "pair.label", "pair.width", F.col("pair.cell_a").alias("cell"), F.col("pair.a").alias("block"),
+        "pair", "same", F.lit(0).alias("side"),
+    ).union(pairs.where("not same").select("pair.label", "pair.width", "pair.cell_b", "pair.b", "pair", "same", F.lit(1)))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("node")
-        order = np.lexsort(np.stack(block["turned"]).T[::-1])
-        block = block.iloc[order]
+        block = block.iloc[np.lexsort(np.stack(block["turned"]).T[::-1])]
         a = block[block["side"] == 0]
         same = bool(block["same"].iloc[0])
-        b = a if same else block[block["side"] == 1]
-        if not len(a) or not len(b):
-            return pd.DataFrame({"node": [], "links": [], "group": []})
-        return join_blocks(a, b, same, similarity)
+        return join_blocks(a, a if same else block[block["side"] == 1], same, similarity)
 
     found = stored(
-        blocked.join(sides, ["label", "cell", "block"])
-        .select("pair", "same", "side", "node", "copies", "turned")
+        ordered.join(sides, place_of)
+        .select(F.xxhash64("pair").alias("pair"), "same", "side", "node", "copies", "turned")
         .groupBy("pair")
         .applyInPandas(compare, "node long, links long, group long"),
         "vector-links",
@@ -211,12 +229,11 @@ def near_vectors(
             F.coalesce("component", "node").alias("component_id"),
         )
     )
-    members = usable.select("vec_id", "label", "vector").join(known, ["label", "vector"]).select(
-        F.col("vec_id").alias("id"), "n_links", "component_id"
-    )
-    return rows.select("vec_id").join(members, F.col("vec_id") == F.col("id"), "left").select(
+    linked = usable.select("vec_id", "label", "vector").join(known, ["label", "vector"])
+    alone = rows.where("not compared").select("vec_id", F.lit(0).alias("n_links"), F.col("vec_id").alias("component_id"))
+    return linked.select("vec_id", "n_links", "component_id").union(alone).select(
         "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.col("vec_id") == F.coalesce("component_id", "vec_id")).alias("kept"),
+        F.col("n_links").cast("long").alias("n_links"),
+        "component_id",
+        F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"),
     )

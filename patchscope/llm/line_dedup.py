@@ -20,14 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patchscope.llm.long_lines import LEAST, LONG, edited_long_lines, known_passages, word_edits
-from patchscope.llm.shared import short_batches, stored
+from patchscope.llm.shared import UNSPACED, short_batches, stored
 
 #: Shorter lines are never removed: headings and list marks recur by nature.
 MIN_WORDS = 5
 
-#: Scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana, Han.
-UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
-
 #: In these scripts, about as long as ``MIN_WORDS`` words.
 MIN_CHARACTERS = 15
 

@@ -15,9 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patchscope.llm.shared import short_batches
+from patchscope.llm.shared import UNSPACED, short_batches
 
-MEASUREMENTS = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long"
+MEASUREMENTS = "n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long, n_repeat_words long, n_unspaced long"
 
 #: Rule name and the condition under which a document fails it, in the order
 #: of their bits. New rules go at the end, so stored ledgers stay readable.
@@ -27,12 +27,20 @@ RULES = (
     ("many_symbols", "10 * n_symbols > n_words"),
     ("repeated_lines", "2 * n_dup_lines > n_lines"),
     ("odd_word_length", "word_chars < 2 * n_words or word_chars > 15 * n_words"),
+    # As above, but each character of a script without spaces is a word.
+    ("little_text", "n_words + n_unspaced < 50"),
+    ("dense_symbols", "10 * n_symbols > n_words + n_unspaced"),
+    (
+        "odd_spaced_words",
+        "2 * n_unspaced < word_chars and (word_chars < 2 * n_words or word_chars - n_unspaced > 15 * n_words)",
+    ),
 )
 
 #: Policy versions: the rules that reject a document.
 POLICIES = {
     "base": ("few_words", "repeated_words"),
-    "v1": tuple(name for name, _ in RULES),
+    "v1": ("few_words", "repeated_words", "many_symbols", "repeated_lines", "odd_word_length"),
+    "v2": ("repeated_words", "repeated_lines", "little_text", "dense_symbols", "odd_spaced_words"),
 }
 
 _SYMBOLS = re.compile(r"[#*$%&|<>]")
@@ -60,6 +68,7 @@ def measure_text(text: str | None) -> tuple[int, ...]:
         len(lines),
         len(lines) - len(set(lines)),
         repeated,
+        0 if text.isascii() else len(UNSPACED.findall(text)),
     )
 
 
@@ -93,6 +102,16 @@ def ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     return measured.select("doc", "measured", F.expr(bits).alias("failed"))
 
 
+def store_ledger(rows: DataFrame, path: str, doc_id: str = "doc_id") -> DataFrame:
+    """Write a ledger without its documents to the new folder ``path``.
+
+    Returns the stored ``doc_id``, ``measured`` and ``failed``, on which
+    :func:`passes` and :func:`ablation` work without reading texts again.
+    """
+    rows.select(F.col(f"doc.`{doc_id}`").alias("doc_id"), "measured", "failed").write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def passes(policy: str, failed: str = "failed") -> Column:
     """Whether a ledger row passes ``policy``."""
     return F.col(failed).bitwiseAND(F.lit(policy_mask(policy))) == 0

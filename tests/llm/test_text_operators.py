@@ -73,17 +73,33 @@ def test_components_match_brute_force(spark):
 
 def test_quality_measurements(docs, empty):
     text = "a b c d a b c x\ny\ny\n#"
-    assert quality_rules.measure_text(text) == (11, 11, 1, 4, 1, 6)
+    assert quality_rules.measure_text(text) == (11, 11, 1, 4, 1, 6, 0)
     rows = quality_rules.ledger(docs)
     assert rows.count() == len(TEXTS) and rows.select("doc.*").columns == docs.columns
     kept = {r.doc_id for r in rows.where(quality_rules.passes("v1")).select("doc.doc_id").collect()}
     assert {3, 4, 5} <= kept and not kept & {0, 1, 2, 13}
     found = {r.rule: (r.n_failed, r.n_only) for r in quality_rules.ablation(rows, "v1").collect()}
-    failed = [r.failed for r in rows.collect()]
+    failed = [r.failed & quality_rules.policy_mask("v1") for r in rows.collect()]
     assert found["few_words"] == (sum(f & 1 for f in failed), sum(f == 1 for f in failed))
     assert quality_rules.ledger(empty).count() == 0
 
 
+def test_policies_read_the_stored_ledger(spark, tmp_path):
+    # Made-up texts: Japanese and Thai without spaces, too little of it, and English with and without a fault.
+    texts = ["".join(chr(0x4E00 + 7 * n) for n in range(90)) + "。", "".join(chr(0x0E01 + n % 40) for n in range(80)), "日本語", LONG, LONG + " #" * 60]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = quality_rules.store_ledger(quality_rules.ledger(docs), str(tmp_path / "ledger"))
+    assert rows.columns == ["doc_id", "measured", "failed"]
+
+    def kept(policy):
+        return {r.doc_id for r in rows.where(quality_rules.passes(policy)).collect()}
+
+    assert kept("v1") == {3} and kept("v2") == {0, 1, 3}
+    assert {r.rule: (r.n_failed, r.n_only) for r in quality_rules.ablation(rows, "v2").collect()} == {
+        "repeated_words": (0, 0), "repeated_lines": (0, 0), "little_text": (1, 1), "dense_symbols": (1, 1), "odd_spaced_words": (0, 0)
+    }
+
+
 def test_similar_documents_match_brute_force(spark, docs, empty):
     rng = np.random.default_rng(5)
     base = int(rng.integers(0, 2**62))
@@ -277,6 +293,41 @@ def test_near_vectors_match_brute_force(spark):
     assert embedding_dedup.near_vectors(frame.where("vec_id > 999")).count() == 0
 
 
+def test_near_vectors_of_other_dimensions_and_repeated_rows(spark):
+    rows = [(n, [1.0, n / 100], 0) for n in range(3)] + [(n, [1.0, float(n), 0.0], 0) for n in range(10, 15)]
+    rows += [(20, [0.0, 0.0, 1.0], 0)] * 2 + [(None, [1.0, 0.0], 0)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = [(r.vec_id, r.n_links, r.component_id) for r in embedding_dedup.near_vectors(frame).collect()]
+    assert [r for r in found if r[0] is None] == [(None, 0, None)] and len(found) == len(rows)
+    assert sorted(r for r in found if r[0] is not None and r[0] < 3) == [(0, 2, 0), (1, 2, 0), (2, 2, 0)]
+    assert [r for r in found if r[0] == 20] == [(20, 1, 20)] * 2
+
+
+def test_distant_blocks_are_not_joined(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    joined = spark.sparkContext.accumulator(0)
+    plain = embedding_dedup.join_blocks
+
+    def counted(a, b, same, similarity):
+        joined.add(len(a) + (0 if same else len(b)))
+        return plain(a, b, same, similarity)
+
+    monkeypatch.setattr(embedding_dedup, "BLOCK_BITS", 4)
+    monkeypatch.setattr(embedding_dedup, "join_blocks", counted)
+
+    def copies_per_vector(groups):
+        # Every group of close vectors lies apart from the others.
+        centres = rng.normal(size=(groups, 16))
+        rows = [(n, (centres[n % groups] + rng.normal(size=16) * 0.02).tolist(), 0) for n in range(groups * 20)]
+        before = joined.value
+        frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+        embedding_dedup.near_vectors(frame).count()
+        return (joined.value - before) / len(rows)
+
+    small, large = copies_per_vector(20), copies_per_vector(80)
+    assert 1 <= small and large < 2 * small
+
+
 def test_url_rules_match_a_plain_search(spark):
     rules = [("org/", "allow"), ("a.org/x/", "block"), ("com/de/", "block"), ("b.com/", "allow")]
     urls = [None, "", "a.org/x/1", "http://A.org/x/1", "https://www.a.org/x", "ftp://a.org", "http://q.com/de/?a=/x", "x://b.com/de/",
