@@ -51,6 +51,13 @@ def test_repeated_rows_and_empty_table(spark):
     assert top_vectors.best_matches(table.limit(0), F.col("vec_id") == 0).count() == 0
 
 
+def test_queries_are_not_broadcast(spark, capsys):
+    table = spark.createDataFrame([(at, [at / 8, 1.0], 1, "x") for at in range(40)], SCHEMA)
+    top_vectors.best_matches(table, F.col("vec_id") % 10 == 0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_query_on_a_table_folder(spark, data_dir):
     folder = f"{data_dir}/odd"
     rows = [(row.vec_id, row.embedding) for row in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
