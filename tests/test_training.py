@@ -109,6 +109,25 @@ def test_forest_beats_the_mean_and_reloads_identically(spark, scratch):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
 
 
+def test_forest_in_groups_has_all_trees_whatever_the_partitions(spark, scratch, monkeypatch):
+    from pyspark.ml import PipelineModel
+
+    monkeypatch.setattr(tr, "TREES_PER_GROUP", 4)
+    monkeypatch.setattr(tr, "WORK_PER_GROUP", 0)
+    df = training_rows(spark, 60)
+    models = [tr.fit_forest(df.repartition(parts), FEATURE_COLUMNS, SMALL_FOREST) for parts in (1, 5)]
+    forests = models[0].stages[1:-1]
+    assert [forest.getNumTrees for forest in forests] == [3, 3, 4]
+    assert len({tree.toDebugString.split("\n", 1)[1] for forest in forests for tree in forest.trees}) == 10
+
+    models[0].write().save(f"{scratch}/model")
+    scored = [sorted(map(tuple, tr.score(m, df).collect())) for m in (*models, PipelineModel.load(f"{scratch}/model"))]
+    assert scored[0] == scored[1] == scored[2]
+    row = models[0].transform(df.select(*[F.col(c).cast("double") for c in FEATURE_COLUMNS])).first()
+    by_tree = [tree.predict(row._features) for forest in forests for tree in forest.trees]
+    assert row.prediction == pytest.approx(sum(by_tree) / 10)
+
+
 def test_reference_forest_settings():
     assert tr.FOREST_SETTINGS["numTrees"] == 300
     assert tr.FOREST_SETTINGS["maxDepth"] == 20
