@@ -223,6 +223,20 @@ def test_longer_lines_may_differ_in_more_words(spark):
     assert 10 < sum(text == "" for text in want.values()) < 24
 
 
+def test_a_long_line_is_found_behind_others_that_share_its_passages(spark):
+    # Made-up lines: each part of the copied line also stands in an earlier,
+    # otherwise different line.
+    rng = np.random.default_rng(8)
+    words = lambda n: [f"v{rng.integers(0, 10**6)}" for _ in range(n)]
+    line = words(60)
+    copy = line[:7] + words(1) + line[8:31] + line[32:50] + words(1) + line[50:]
+    parts = [line[at : at + 12] + words(6) for at in range(0, 49, 3)]
+    texts = [" ".join(found) for found in (*parts, line, copy)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc.doc_id: r.text for r in line_dedup.dedup_lines(rows).collect()}
+    assert found == without_repeated_lines(texts) == dict(enumerate([*texts[:-1], ""]))
+
+
 def test_line_dedup_counts_characters_where_words_have_no_spaces(spark):
     # Made-up lines: a repeated sentence, a copy with one other character and
     # a repeated heading.
