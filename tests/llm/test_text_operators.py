@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import json
 import os
+import random
 import zlib
 
 import numpy as np
@@ -17,6 +18,7 @@ from patchscope.llm import (
     embedding_dedup,
     lattice_lm,
     line_dedup,
+    long_lines,
     packing,
     quality_rules,
     simhash,
@@ -237,6 +239,22 @@ def test_a_long_line_is_found_behind_others_that_share_its_passages(spark):
     assert found == without_repeated_lines(texts) == dict(enumerate([*texts[:-1], ""]))
 
 
+def test_sketches_of_copies_differ_in_two_bits_for_each_changed_word():
+    # Made-up lines with up to eight words added, left out or replaced.
+    rng = random.Random(5)
+    for _ in range(200):
+        line = [b"%d" % rng.randrange(3000) for _ in range(80)]
+        copy = list(line)
+        for _ in range(8):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randrange(2)] = [b"%d" % rng.randrange(3000)] * rng.randrange(2)
+        other = [b"%d" % rng.randrange(3000) for _ in range(80)]
+        lines = [line, copy, [], other]
+        bits = np.unpackbits(long_lines.sketches(lines, long_lines.word_hashes(lines)).view(np.uint8), axis=1)
+        assert (bits[0] != bits[1]).sum() <= 2 * long_lines.word_edits(line, copy)
+        assert (bits[0] != bits[3]).sum() > 16 and not bits[2].any()
+
+
 def test_line_dedup_counts_characters_where_words_have_no_spaces(spark):
     # Made-up lines: a repeated sentence, a copy with one other character and
     # a repeated heading.
